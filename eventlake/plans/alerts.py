@@ -129,3 +129,27 @@ def dlq_backlog(dead_letters: DataFrame, threshold: int = 100, duration_buckets:
 def alert_dlq_backlog(spark: SparkSession, tables_dir: str, threshold: int = 100) -> DataFrame:
     """Unacknowledged dead letters above ``threshold`` for five minutes."""
     return dlq_backlog(read_table(spark, tables_dir, "dead_letters"), threshold)
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ----------------
+
+ALERT_DLQ_BACKLOG_SQL = """
+WITH moves AS (
+  SELECT epoch_us(publish_time) // 60000000 AS b, 1 AS d FROM dead_letters
+  UNION ALL
+  SELECT epoch_us(greatest(publish_time, acked_at)) // 60000000, -1 FROM dead_letters
+  WHERE acked_at IS NOT NULL),
+per AS (SELECT b, SUM(d) AS delta FROM moves GROUP BY b),
+bounds AS (SELECT MIN(epoch_us(publish_time)) // 60000000 AS lo,
+                  greatest(MAX(epoch_us(publish_time)), COALESCE(MAX(epoch_us(acked_at)), 0))
+                    // 60000000 AS hi FROM dead_letters),
+spine AS (SELECT unnest(range(lo, hi + 1)) AS b FROM bounds),
+v AS (SELECT s.b, CAST(SUM(COALESCE(p.delta, 0)) OVER (ORDER BY s.b) AS BIGINT) AS value
+      FROM spine s LEFT JOIN per p ON s.b = p.b),
+f AS (SELECT b, value, value > 100 AS breached,
+             MIN(CASE WHEN value > 100 THEN 1 ELSE 0 END) OVER w AS run, COUNT(*) OVER w AS n
+      FROM v WINDOW w AS (ORDER BY b ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+SELECT make_timestamptz(b * 60000000) AS window_start, value, breached,
+       (run = 1 AND n = 5) AS firing, 'warning' AS severity
+FROM f
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.plans.inventory import MOVEMENT_KEY, movements
-from eventlake.plans.orders import current_rows, order_baskets, orders
+from eventlake.plans.orders import CURRENT_ORDER_ROWS_SQL, current_rows, order_baskets, orders
 
 
 def _frequent_products(baskets: DataFrame, min_orders: int) -> DataFrame:
@@ -78,3 +78,31 @@ def sales_vs_inventory_reconciliation(spark: SparkSession, tables_dir: str) -> D
     u_s = F.coalesce("units_sold", F.lit(0)).cast("bigint")
     return joined.select("day", "product_id", u_o.alias("units_ordered"),
                          u_s.alias("units_sold"), (u_o - u_s).alias("difference"))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ----------------
+
+PRODUCT_CO_PURCHASE_SQL = f"""
+WITH baskets AS (SELECT order_id, list_distinct(list_transform(items, lambda x: x.product_id)) AS b
+                 FROM ({CURRENT_ORDER_ROWS_SQL})),
+lines AS (SELECT order_id, unnest(b) AS product_id FROM baskets)
+SELECT a.product_id AS product_a, c.product_id AS product_b, COUNT(*) AS orders
+FROM lines a JOIN lines c ON a.order_id = c.order_id AND a.product_id < c.product_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
+
+SALES_VS_INVENTORY_RECONCILIATION_SQL = f"""
+WITH ordered AS (
+  SELECT CAST(order_date AS DATE) AS day, item.product_id AS product_id,
+         CAST(SUM(item.quantity) AS BIGINT) AS units_ordered
+  FROM (SELECT order_date, unnest(items) AS item FROM ({CURRENT_ORDER_ROWS_SQL})) GROUP BY 1, 2),
+sold AS (
+  SELECT CAST(timestamp AS DATE) AS day, product_id,
+         CAST(-SUM(quantity_change) AS BIGINT) AS units_sold
+  FROM (SELECT DISTINCT inventory_id, product_id, warehouse_id, quantity_change, reason, timestamp
+        FROM inventory_logs WHERE reason = 'sale') GROUP BY 1, 2)
+SELECT COALESCE(o.day, s.day) AS day, COALESCE(o.product_id, s.product_id) AS product_id,
+       COALESCE(units_ordered, 0) AS units_ordered, COALESCE(units_sold, 0) AS units_sold,
+       COALESCE(units_ordered, 0) - COALESCE(units_sold, 0) AS difference
+FROM ordered o FULL OUTER JOIN sold s ON o.day = s.day AND o.product_id = s.product_id
+"""

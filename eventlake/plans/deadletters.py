@@ -103,3 +103,17 @@ def dead_letter_redrive(spark: SparkSession, tables_dir: str, now: Now = None,
     routing = read_routing(spark, root).select("message_id", "route", "error_code")
     return recovered.select("message_id", "envelope_ok", "original_type", "original_message") \
         .join(routing, "message_id", "left")
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ----------------
+
+DEAD_LETTER_SUMMARY_SQL = """
+WITH env AS (
+  SELECT publish_time, acked_at, TRY_CAST(TRY(decode(data)) AS JSON) AS j FROM dead_letters)
+SELECT CAST(publish_time AS DATE) AS day,
+       CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.error_type') = 'VARCHAR'
+            THEN json_extract_string(j, '$.error_type') END AS error_type,
+       COUNT(*) AS letters, COUNT(acked_at) AS acked,
+       AVG((epoch_us(acked_at) - epoch_us(publish_time)) / 1000000.0) AS mean_ack_seconds
+FROM env GROUP BY 1, 2
+"""

@@ -142,3 +142,53 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str, as_of: Instant
                          "forecast_units", F.coalesce("on_hand", F.lit(0)).alias("on_hand"),
                          (F.col("forecast_units") > F.coalesce("on_hand", F.lit(0)))
                          .alias("stockout_risk"))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ----------------
+
+DISTINCT_MOVEMENTS_SQL = """
+SELECT DISTINCT inventory_id, product_id, warehouse_id, quantity_change, reason, timestamp
+FROM inventory_logs
+"""
+
+INVENTORY_LOW_STOCK_SQL = """
+SELECT product_id, warehouse_id, CAST(SUM(quantity_change) AS BIGINT) AS net_quantity_change,
+       COUNT(*) AS transaction_count, MAX(timestamp) AS last_update
+FROM inventory_logs WHERE timestamp >= {as_of} - INTERVAL 7 DAY
+GROUP BY 1, 2 HAVING SUM(quantity_change) < 0 ORDER BY 3
+"""
+
+STOCK_ON_HAND_SQL = f"""
+SELECT product_id, warehouse_id, CAST(SUM(quantity_change) AS BIGINT) AS on_hand,
+       COUNT(*) AS movements, MAX(timestamp) AS last_movement
+FROM ({DISTINCT_MOVEMENTS_SQL}) WHERE timestamp <= {{as_of}} GROUP BY 1, 2
+"""
+
+STOCK_RUNNING_BALANCE_SQL = f"""
+WITH m AS ({DISTINCT_MOVEMENTS_SQL}),
+b AS (SELECT *, CAST(SUM(quantity_change) OVER (
+        PARTITION BY product_id, warehouse_id
+        ORDER BY timestamp, inventory_id, quantity_change, reason
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS balance FROM m),
+f AS (SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id, balance < 0
+        ORDER BY timestamp, inventory_id, quantity_change, reason) AS neg_pos FROM b)
+SELECT inventory_id, product_id, warehouse_id, timestamp, quantity_change, reason, balance,
+       (balance < 0 AND neg_pos = 1) AS first_negative
+FROM f
+"""
+
+DEDUPE_INVENTORY_LOGS_SQL = """
+SELECT inventory_id, product_id, warehouse_id, quantity_change, reason, timestamp,
+       MIN(ingestion_timestamp) AS ingestion_timestamp
+FROM inventory_logs GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+WAREHOUSE_DAILY_MOVEMENT_SQL = f"""
+SELECT warehouse_id, CAST(timestamp AS DATE) AS day, reason,
+       CAST(SUM(CASE WHEN quantity_change > 0 THEN quantity_change ELSE 0 END) AS BIGINT)
+         AS units_in,
+       CAST(SUM(CASE WHEN quantity_change < 0 THEN -quantity_change ELSE 0 END) AS BIGINT)
+         AS units_out,
+       COUNT(*) AS movements
+FROM ({DISTINCT_MOVEMENTS_SQL}) GROUP BY 1, 2, 3
+"""

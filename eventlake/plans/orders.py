@@ -126,8 +126,7 @@ def orders_daily_summary(spark: SparkSession, tables_dir: str, as_of: Instant =
             .agg(F.count_distinct("order_id").alias("total_orders"),
                  F.count_distinct("customer_id").alias("unique_customers"),
                  money_sum(F.col("total_amount")).alias("total_revenue"),
-                 (F.sum(F.col("total_amount").cast(MONEY)) / F.count("*")).cast("double")
-                 .alias("avg_order_value"),
+                 (money_sum(F.col("total_amount")) / F.count("*")).alias("avg_order_value"),
                  F.count_if(status == "pending").alias("pending_orders"),
                  F.count_if(status == "shipped").alias("shipped_orders"),
                  F.count_if(status == "delivered").alias("delivered_orders"))
@@ -210,8 +209,9 @@ def customer_order_stats(spark: SparkSession, tables_dir: str, as_of: Instant =
         F.sum(F.col("total_amount").cast(MONEY)).alias("_rev"),
         F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
     since = (F.unix_micros(_as_of(as_of)) - F.unix_micros(F.col("last_order"))) / 86_400_000_000
-    return stats.select("customer_id", "orders", F.col("_rev").cast("double").alias("revenue"),
-                        (F.col("_rev") / F.col("orders")).cast("double").alias("avg_order_value"),
+    revenue = F.col("_rev").cast("double")
+    return stats.select("customer_id", "orders", revenue.alias("revenue"),
+                        (revenue / F.col("orders")).alias("avg_order_value"),
                         "first_order", "last_order",
                         F.floor(since).cast("int").alias("days_since_last"))
 
@@ -316,3 +316,140 @@ def order_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = current_rows(orders(spark, tables_dir))
     return cur.select("order_id", F.array_sort(F.array_distinct(
         F.transform("items", lambda x: x["product_id"]))).alias("basket"))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ----------------
+
+CURRENT_ORDER_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY CASE status WHEN 'pending' THEN 0 WHEN 'processing' THEN 1
+                         WHEN 'shipped' THEN 2 WHEN 'delivered' THEN 3 END DESC NULLS LAST,
+             ingestion_timestamp DESC NULLS LAST, customer_id DESC, order_date DESC,
+             total_amount DESC) AS rn
+  FROM shop_orders) WHERE rn = 1
+"""
+
+ORDERS_DAILY_SUMMARY_SQL = """
+SELECT CAST(order_date AS DATE) AS order_day,
+       COUNT(DISTINCT order_id) AS total_orders,
+       COUNT(DISTINCT customer_id) AS unique_customers,
+       CAST(SUM(CAST(total_amount AS DECIMAL(20,6))) AS DOUBLE) AS total_revenue,
+       CAST(SUM(CAST(total_amount AS DECIMAL(20,6))) AS DOUBLE) / COUNT(*) AS avg_order_value,
+       COUNT(*) FILTER (WHERE status = 'pending') AS pending_orders,
+       COUNT(*) FILTER (WHERE status = 'shipped') AS shipped_orders,
+       COUNT(*) FILTER (WHERE status = 'delivered') AS delivered_orders
+FROM shop_orders
+WHERE order_date >= {as_of} - INTERVAL 30 DAY
+GROUP BY 1 ORDER BY 1 DESC
+"""
+
+ORDER_ITEMS_FLAT_SQL = """
+SELECT order_id, customer_id, order_date, status, CAST(line_no AS INTEGER) AS line_no,
+       item.product_id AS product_id, item.product_name AS product_name,
+       item.quantity AS quantity, item.price AS price, item.quantity * item.price AS line_amount
+FROM (SELECT order_id, customer_id, order_date, status,
+             generate_subscripts(items, 1) - 1 AS line_no, unnest(items) AS item
+      FROM shop_orders)
+"""
+
+ORDER_TOTAL_CHECK_SQL = """
+SELECT DISTINCT order_id, order_date, total_amount, items_total,
+       total_amount - items_total AS difference
+FROM (SELECT order_id, order_date, total_amount,
+             CAST(COALESCE(list_sum(list_transform(items, lambda x:
+                  CAST(x.quantity AS DECIMAL(20,6)) * CAST(x.price AS DECIMAL(20,6)))), 0)
+                  AS DOUBLE) AS items_total
+      FROM shop_orders)
+WHERE abs(total_amount - items_total) > 0.005
+"""
+
+ORDER_STATUS_UPSERT_SQL = f"""
+WITH cur AS ({CURRENT_ORDER_ROWS_SQL}),
+agg AS (SELECT order_id, COUNT(*) AS events, MAX(ingestion_timestamp) AS last_ingested
+        FROM shop_orders GROUP BY order_id)
+SELECT cur.order_id, status, customer_id, order_date, total_amount,
+       CAST(len(items) AS INTEGER) AS item_count, events, last_ingested
+FROM cur JOIN agg ON cur.order_id = agg.order_id
+"""
+
+REVENUE_BY_COUNTRY_DAILY_SQL = f"""
+SELECT CAST(order_date AS DATE) AS order_day, upper(trim(shipping_address.country)) AS country,
+       COUNT(*) AS orders, CAST(SUM(CAST(total_amount AS DECIMAL(20,6))) AS DOUBLE) AS revenue
+FROM ({CURRENT_ORDER_ROWS_SQL}) GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_DAILY_SQL = f"""
+SELECT order_day, CAST(rnk AS INTEGER) AS rank, product_id, units, revenue FROM (
+  SELECT order_day, product_id, units, revenue,
+         row_number() OVER (PARTITION BY order_day ORDER BY units DESC, product_id) AS rnk
+  FROM (SELECT CAST(order_date AS DATE) AS order_day, item.product_id AS product_id,
+               CAST(SUM(item.quantity) AS BIGINT) AS units,
+               CAST(SUM(CAST(item.quantity AS DECIMAL(20,6)) * CAST(item.price AS DECIMAL(20,6)))
+                    AS DOUBLE) AS revenue
+        FROM (SELECT order_date, unnest(items) AS item FROM ({CURRENT_ORDER_ROWS_SQL}))
+        GROUP BY 1, 2))
+WHERE rnk <= 10
+"""
+
+CUSTOMER_ORDER_STATS_SQL = f"""
+SELECT customer_id, COUNT(*) AS orders,
+       CAST(SUM(CAST(total_amount AS DECIMAL(20,6))) AS DOUBLE) AS revenue,
+       CAST(SUM(CAST(total_amount AS DECIMAL(20,6))) AS DOUBLE) / COUNT(*) AS avg_order_value,
+       MIN(order_date) AS first_order, MAX(order_date) AS last_order,
+       CAST(floor((epoch_us({{as_of}}) - epoch_us(MAX(order_date))) / 86400000000.0) AS INTEGER)
+         AS days_since_last
+FROM ({CURRENT_ORDER_ROWS_SQL}) GROUP BY customer_id
+"""
+
+ORDER_FULFILMENT_TIMES_SQL = """
+SELECT order_id, order_date, delivered_at,
+       (epoch_us(delivered_at) - epoch_us(order_date)) / 3600000000.0 AS hours,
+       COALESCE(earlier_latest > delivered_at, false) AS out_of_order
+FROM (SELECT order_id, MIN(order_date) AS order_date,
+             MIN(ingestion_timestamp) FILTER (WHERE status = 'delivered') AS delivered_at,
+             MAX(ingestion_timestamp) FILTER (WHERE status IN ('pending', 'processing', 'shipped'))
+               AS earlier_latest
+      FROM shop_orders GROUP BY order_id)
+WHERE delivered_at IS NOT NULL
+"""
+
+CUSTOMER_ADDRESS_HISTORY_SQL = """
+WITH rows AS (
+  SELECT DISTINCT customer_id, order_date, shipping_address.street AS street,
+         shipping_address.city AS city, shipping_address.country AS country FROM shop_orders),
+marked AS (
+  SELECT *, lag(struct_pack(street, city, country)) OVER w AS prev,
+         row_number() OVER w AS pos
+  FROM rows WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, street, city, country)),
+starts AS (
+  SELECT customer_id, order_date, street, city, country FROM marked
+  WHERE pos = 1 OR prev IS DISTINCT FROM struct_pack(street, city, country))
+SELECT customer_id, order_date AS valid_from,
+       lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, street, city, country)
+         AS valid_to, street, city, country
+FROM starts
+"""
+
+ORDER_VOLUME_ANOMALIES_SQL = f"""
+WITH cur AS ({CURRENT_ORDER_ROWS_SQL}),
+per_hour AS (SELECT date_trunc('hour', order_date) AS hour_start, COUNT(*) AS orders
+             FROM cur GROUP BY 1),
+spine AS (SELECT unnest(generate_series(MIN(hour_start), MAX(hour_start), INTERVAL 1 HOUR))
+                 AS hour_start FROM per_hour),
+dense AS (SELECT s.hour_start, COALESCE(p.orders, 0) AS orders
+          FROM spine s LEFT JOIN per_hour p ON s.hour_start = p.hour_start),
+base AS (SELECT hour_start, orders,
+                lag(orders, 168) OVER w AS b0, lag(orders, 336) OVER w AS b1,
+                lag(orders, 504) OVER w AS b2, lag(orders, 672) OVER w AS b3
+         FROM dense WINDOW w AS (ORDER BY hour_start)),
+scored AS (SELECT hour_start, orders, (b0 + b1 + b2 + b3) / 4 AS mean, b0, b1, b2, b3
+           FROM base WHERE b3 IS NOT NULL),
+sd AS (SELECT hour_start, orders, mean,
+              sqrt(((b0 - mean) * (b0 - mean) + (b1 - mean) * (b1 - mean)
+                    + (b2 - mean) * (b2 - mean) + (b3 - mean) * (b3 - mean)) / 4) AS sd
+       FROM scored)
+SELECT hour_start, orders, mean, sd, (orders - mean) / sd AS z FROM sd
+WHERE sd > 0 AND abs(orders - mean) > 3 * sd
+"""
