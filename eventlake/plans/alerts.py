@@ -131,7 +131,7 @@ def alert_dlq_backlog(spark: SparkSession, tables_dir: str, threshold: int = 100
     return dlq_backlog(read_table(spark, tables_dir, "dead_letters"), threshold)
 
 
-# --- reference SQL (DuckDB, tables as views under their names) ----------------
+# --- expected results as DuckDB SQL (tables as views under their names) -------
 
 ALERT_DLQ_BACKLOG_SQL = """
 WITH moves AS (

@@ -80,7 +80,7 @@ def sales_vs_inventory_reconciliation(spark: SparkSession, tables_dir: str) -> D
                          u_s.alias("units_sold"), (u_o - u_s).alias("difference"))
 
 
-# --- reference SQL (DuckDB, tables as views under their names) ----------------
+# --- expected results as DuckDB SQL (tables as views under their names) -------
 
 PRODUCT_CO_PURCHASE_SQL = f"""
 WITH baskets AS (SELECT order_id, list_distinct(list_transform(items, lambda x: x.product_id)) AS b

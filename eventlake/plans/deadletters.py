@@ -105,7 +105,7 @@ def dead_letter_redrive(spark: SparkSession, tables_dir: str, now: Now = None,
         .join(routing, "message_id", "left")
 
 
-# --- reference SQL (DuckDB, tables as views under their names) ----------------
+# --- expected results as DuckDB SQL (tables as views under their names) -------
 
 DEAD_LETTER_SUMMARY_SQL = """
 WITH env AS (

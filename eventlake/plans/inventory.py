@@ -144,7 +144,7 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str, as_of: Instant
                          .alias("stockout_risk"))
 
 
-# --- reference SQL (DuckDB, tables as views under their names) ----------------
+# --- expected results as DuckDB SQL (tables as views under their names) -------
 
 DISTINCT_MOVEMENTS_SQL = """
 SELECT DISTINCT inventory_id, product_id, warehouse_id, quantity_change, reason, timestamp

@@ -318,7 +318,7 @@ def order_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.transform("items", lambda x: x["product_id"]))).alias("basket"))
 
 
-# --- reference SQL (DuckDB, tables as views under their names) ----------------
+# --- expected results as DuckDB SQL (tables as views under their names) -------
 
 CURRENT_ORDER_ROWS_SQL = """
 SELECT * EXCLUDE (rn) FROM (

@@ -1,6 +1,6 @@
 """Table schemas, enums and layouts of the three event tables.
 
-These values define the event contract: the typed tables' columns, which of
+These values define the event format: the typed tables' columns, which of
 them may be null, the allowed words of each enum field, and the day-partition
 and clustering keys of each table.
 """

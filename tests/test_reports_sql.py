@@ -1,4 +1,4 @@
-"""Reports compared with DuckDB reference SQL over the same Parquet tables."""
+"""Reports compared with DuckDB SQL stating their results over the same tables."""
 
 import pytest
 
@@ -51,7 +51,7 @@ CASES = {
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_duckdb_sql(spark, name, sf):
     job, sql = CASES[name]
     tables = data_dir(sf)
     assert_same(job(spark, tables), duckdb_frame(tables, sql.replace("{as_of}", AS_OF_SQL)))
