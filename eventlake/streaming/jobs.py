@@ -84,7 +84,8 @@ def stream_route_counts_windowed(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_order_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conforming orders and revenue per five minutes of event time."""
     root = new_workspace(spark, "order_throughput_stream")
-    orders = routed_stream(spark, tables_dir).where(F.col("order_row").isNotNull())
+    orders = routed_stream(spark, tables_dir).where(
+        (F.col("route") == S.ROUTE_ORDER) & F.col("conforms"))
     counts = (orders.groupBy(F.window("event_time", "300 seconds").alias("w"))
               .agg(F.count("*").alias("orders"),
                    F.sum(F.col("order_row.total_amount").cast("decimal(20,6)")).alias("_rev"))
@@ -113,7 +114,7 @@ def stream_activity_sessions(spark: SparkSession, tables_dir: str,
     state_path = f"{root}/sessions"
     gap = gap_minutes * 60
     activity = routed_stream(spark, tables_dir).where(
-        F.col("user_activity_row").isNotNull()).select(
+        (F.col("route") == S.ROUTE_ACTIVITY) & F.col("conforms")).select(
         F.col("user_activity_row.user_id").alias("user_id"), "event_time")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
