@@ -231,23 +231,24 @@ def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   F.lit(False)).alias("out_of_order"))
 
 
-def customer_address_history(spark: SparkSession, tables_dir: str,
-                             history_path: str | None = None) -> DataFrame:
-    """Versions of each customer's shipping address with validity intervals.
-
-    A version starts at a customer's first order row and wherever the
-    address differs from the previous row's (by order_date, street, city,
-    country).  The previous and next rows are found per (customer, day)
-    with a small per-customer carry, so a reseller with millions of orders
-    does not land in one task.  The result is written to a history table
-    (``history_path`` or a new scratch folder) and read back.
-    """
-    rows = orders(spark, tables_dir).select(
+def address_rows(rows: DataFrame) -> DataFrame:
+    """Distinct (customer, order_date, address) rows of order events."""
+    return rows.select(
         "customer_id", "order_date", F.col("shipping_address.street").alias("street"),
         F.col("shipping_address.city").alias("city"),
-        F.col("shipping_address.country").alias("country"))
-    rows = rows.dropDuplicates().withColumn("_day", day_bucket("order_date")) \
-        .withColumn("_row", F.lit(True))
+        F.col("shipping_address.country").alias("country")).dropDuplicates()
+
+
+def address_versions(rows: DataFrame) -> DataFrame:
+    """Address versions with validity intervals from distinct address rows.
+
+    A version starts at a customer's first row and wherever the address
+    differs from the previous row's (by order_date, street, city, country).
+    The previous and next rows are found per (customer, day) with a small
+    per-customer carry, so a reseller with millions of orders does not land
+    in one task.
+    """
+    rows = rows.withColumn("_day", day_bucket("order_date")).withColumn("_row", F.lit(True))
     order = ["order_date", "street", "city", "country"]
     with_prev = previous_in_key(rows, ["customer_id"], order,
                                 ["street", "city", "country", "_row"], "_day")
@@ -258,12 +259,41 @@ def customer_address_history(spark: SparkSession, tables_dir: str,
     starts = with_prev.where(first_row | changed).select(
         "customer_id", "order_date", "street", "city", "country", "_day")
     versions = next_in_key(starts, ["customer_id"], order, ["order_date"], "_day")
-    history = versions.select("customer_id", F.col("order_date").alias("valid_from"),
-                              F.col("next_order_date").alias("valid_to"),
-                              "street", "city", "country")
-    out = history_path or f"{new_workspace(spark, 'address_history')}/history"
-    history.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return versions.select("customer_id", F.col("order_date").alias("valid_from"),
+                           F.col("next_order_date").alias("valid_to"),
+                           "street", "city", "country")
+
+
+def merge_address_history(spark: SparkSession, new_rows: DataFrame, state_path: str | None,
+                          output_path: str) -> DataFrame:
+    """Merge new address rows into a history state and write the new state.
+
+    The state (``<path>/rows`` and ``<path>/history``) keeps every distinct
+    address row, because a late row can split a version anywhere.  Only the
+    customers present in ``new_rows`` are recomputed; their previous open
+    version is closed by the new one.  Everyone else's history is copied.
+    """
+    if state_path is None:
+        rows, history = new_rows, address_versions(new_rows)
+    else:
+        old_rows = spark.read.parquet(f"{state_path}/rows")
+        old_history = spark.read.parquet(f"{state_path}/history")
+        touched = new_rows.select("customer_id").distinct()
+        rows = old_rows.unionByName(new_rows).dropDuplicates()
+        recomputed = address_versions(rows.join(touched, "customer_id", "left_semi"))
+        history = old_history.join(touched, "customer_id", "left_anti").unionByName(recomputed)
+    rows.write.mode("overwrite").parquet(f"{output_path}/rows")
+    history.write.mode("overwrite").parquet(f"{output_path}/history")
+    return spark.read.parquet(f"{output_path}/history")
+
+
+def customer_address_history(spark: SparkSession, tables_dir: str,
+                             state_path: str | None = None,
+                             output_path: str | None = None) -> DataFrame:
+    """Versions of each customer's shipping address with validity intervals,
+    merged into a persistent history (a new scratch folder by default)."""
+    out = output_path or new_workspace(spark, "address_history")
+    return merge_address_history(spark, address_rows(orders(spark, tables_dir)), state_path, out)
 
 
 def order_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

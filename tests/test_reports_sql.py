@@ -67,3 +67,16 @@ def test_low_stock_sorted_by_net_change(spark):
     rows = inventory.inventory_low_stock(spark, data_dir("sf0.01"), as_of=AS_OF).collect()
     nets = [r.net_quantity_change for r in rows]
     assert nets == sorted(nets) and all(n < 0 for n in nets)
+
+
+def test_address_history_merge_equals_full_run(spark, scratch):
+    from pyspark.sql import functions as F
+    rows = orders.address_rows(orders.orders(spark, data_dir("sf0.01")))
+    cut = F.lit("2026-11-15").cast("timestamp")
+    first = orders.merge_address_history(spark, rows.where(F.col("order_date") < cut), None,
+                                         f"{scratch}/v1")
+    assert first.count() > 0
+    merged = orders.merge_address_history(spark, rows.where(F.col("order_date") >= cut),
+                                          f"{scratch}/v1", f"{scratch}/v2")
+    full = orders.address_versions(rows)
+    assert sorted(merged.collect()) == sorted(full.select(merged.columns).collect())
