@@ -1,0 +1,55 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventlake.llm.text import written
+
+
+def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest member of each node's component, for nodes 0 to size - 1."""
+    root = np.arange(size)
+    while len(left):
+        a, b = root[left], root[right]
+        apart = a != b
+        left, right, a, b = left[apart], right[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while True:
+            above = root[root]
+            if (above == root).all():
+                break
+            root = above
+    return root
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for all nodes of the
+    ``left``, ``right`` pairs but the roots themselves.
+
+    Each round hooks every node's larger neighbours to its smallest neighbour, then its
+    smaller neighbours likewise, which turns each component into a star after a number
+    of rounds that grows with the logarithm of its size.  Minima are aggregated before
+    the shuffle, so a node with very many neighbours costs no more than others.
+    """
+    low, high = F.least("left", "right"), F.greatest("left", "right")
+    pairs = written(edges.where("left <> right")
+                    .select(high.alias("node"), low.alias("root")).distinct(), "components")
+    state = None
+    while True:
+        now = tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)")))
+                    .first())
+        if now == state or not now[0]:
+            return pairs
+        state = now
+        both = pairs.union(pairs.select("root", "node")).toDF("node", "near")
+        least = both.groupBy("node").agg(F.min("near").alias("low"))
+        hooked = (both.where("near > node").join(least, "node")
+                  .select(F.col("near").alias("node"), F.least("node", "low").alias("root")).distinct())
+        hooked = written(hooked, "components")
+        least = hooked.groupBy("node").agg(F.min("root").alias("low"))
+        pairs = written(hooked.join(least, "node").where("root > low")
+                        .select(F.col("root").alias("node"), F.col("low").alias("root"))
+                        .union(least.select("node", "low")).distinct(), "components")
