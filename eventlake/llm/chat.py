@@ -96,7 +96,8 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``depth`` (from 1): the ``branches`` paths of each tree with the highest mean score.
 
     Equal scores go to the longer path, then to the smaller leaf.  A message whose parent
-    does not exist starts a tree of its own under the same ``tree_id``.
+    does not exist starts a tree of its own under the same ``tree_id``.  Messages that
+    answer each other in a circle are an error.
     """
     keys = ["tree_id", "message_id"]
     ids = messages.select(*keys)
@@ -104,11 +105,13 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     jump = written(
         messages.select(*keys, F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("sum"))
         .join(parents, ["tree_id", "up"], "left")
-        .select(*keys, F.when("there", F.col("up")).alias("up"), "sum", F.lit(1).cast("long").alias("depth")),
+        .select(*keys, F.when(F.col("there"), F.col("up")).alias("up"), "sum", F.lit(1).cast("long").alias("depth")),
         "paths")
     # Table k leads 2^k messages up; ``sum`` and ``depth`` cover what it passes.
-    jumps = [jump]
+    jumps, longest = [jump], jump.count()
     while not jump.where("up is not null").isEmpty():
+        if 1 << len(jumps) > 2 * longest:
+            raise ValueError("some messages answer each other in a circle")
         above = jump.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
                             F.col("sum").alias("more"), F.col("depth").alias("further"))
         jump = written(jump.join(above, ["tree_id", "up"], "left").select(

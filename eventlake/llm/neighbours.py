@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from eventlake.llm.text import written
 from eventlake.sources.tables import read_table
 
 TREES = 8
 LEAF_ROWS = 40
 #: Part of the leaves that a query visits.
-VISITED = 0.05
+VISITED = 0.12
 #: Vectors of one leaf that are compared in one task.
 GROUP_ROWS = 20_000
 
@@ -94,8 +93,11 @@ def leaves_near(forest: Forest, vector: np.ndarray, count: int) -> list[tuple[in
     return found
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64).reshape(len(column), -1)
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(column), len(flat) // max(1, len(column)))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -156,9 +158,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, sample_rows: in
 
     def compare(key, asked: pa.Table, held: pa.Table) -> pa.Table:
         ids, out = held.column("vec_id").to_numpy(), []
-        matrix = _matrix(held.column("embedding").combine_chunks())
-        for query, vector in zip(asked.column("vec_id").to_pylist(),
-                                 _matrix(asked.column("embedding").combine_chunks())):
+        matrix = _matrix(held.column("embedding"))
+        for query, vector in zip(asked.column("vec_id").to_pylist() if len(ids) else [],
+                                 _matrix(asked.column("embedding"))):
             distance = np.sqrt(((matrix - vector) ** 2).sum(axis=1))
             distance[ids == query] = np.inf
             if len(ids) > k:
@@ -169,7 +171,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, sample_rows: in
             near = near[np.lexsort((ids[near], distance[near]))][:k]
             near = near[np.isfinite(distance[near])]
             out.append((np.full(len(near), query), ids[near], distance[near]))
-        columns = map(np.concatenate, zip(*out)) if len(held) and out else [np.zeros(0)] * 3
+        columns = map(np.concatenate, zip(*out)) if out else [np.zeros(0)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)),
                         pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
