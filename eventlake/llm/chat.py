@@ -7,8 +7,8 @@ messages takes ten of them.  The best branches of each tree are chosen by that s
 and only their messages are gathered and formatted.
 
 Format: a user's turn is ``[INST] text [/INST]``, an assistant's turn `` text</s>``, any
-other role's ``[role:name] text [/role]``.  In texts and names ``\``, ``[`` and ``<`` get
-a backslash before them, so no text can imitate a mark, and reading undoes it.
+other role's ``[role:name] text [/role]``.  In texts and names ``\``, ``[``, ``]`` and ``<``
+get a backslash before them, so no text can imitate a mark, and reading undoes it.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from eventlake.llm.text import written
 
 USER, ASSISTANT = "user", "assistant"
-_MARK = re.compile(r"[\\\[<]")
-_BODY = r"((?:[^\\\[<]|\\.)*)"
+_MARK = re.compile(r"[\\\[\]<]")
+_BODY = r"((?:[^\\\[\]<]|\\.)*)"
 _TURN = re.compile(rf"\[INST\] {_BODY} \[/INST\]| {_BODY}</s>"
                    rf"|\[role:{_BODY}\] {_BODY} \[/role\]", re.DOTALL)
 

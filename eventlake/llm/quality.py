@@ -63,7 +63,7 @@ def _convolve(model: QualityModel, chunks: np.ndarray) -> tuple[np.ndarray, np.n
     embedded = model.embed[chunks].reshape(len(chunks), -1)
     windows = np.lib.stride_tricks.as_strided(
         embedded, (len(chunks), CHUNK // STRIDE, WIDTH * EMBED),
-        (embedded.strides[0], 4 * STRIDE * EMBED, 4))
+        (embedded.strides[0], STRIDE * EMBED * embedded.itemsize, embedded.itemsize))
     windows = np.ascontiguousarray(windows).reshape(-1, WIDTH * EMBED)
     return windows, (windows @ model.filters).reshape(len(chunks), -1, FILTERS)
 

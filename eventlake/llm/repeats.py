@@ -186,7 +186,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.struct(*rest, F.lit(None).cast("int").alias("_")).alias("rest"))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
+    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(LAST_ID))), F.lit(blocks)).cast("int")
     texts = docs.withColumn("block", block).groupBy("block")
 
     # Exact copies: all but the first are repeats from end to end.
