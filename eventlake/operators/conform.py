@@ -21,6 +21,8 @@ so the typing expressions refer to plain columns.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,9 +48,10 @@ def _leaf(value: Column, kind: Column, dtype: T.DataType,
         return kind.isin("string", *_NUMBER), F.try_variant_get(value, "$", "string")
     if isinstance(dtype, T.LongType):
         typed = F.try_variant_get(value, "$", "bigint")
-        whole = F.try_variant_get(value, "$", "decimal(38,9)")
-        fits = (kind == "integer") | (kind.isin("decimal", "double") & typed.isNotNull()
-                                      & (whole == F.floor(whole)))
+        # A decimal's text shows every digit; a double is whole if it equals its floor.
+        text, real = F.try_variant_get(value, "$", "string"), F.try_variant_get(value, "$", "double")
+        whole = F.when(kind == "decimal", text.rlike(r"^-?[0-9]+([.]0*)?$")).otherwise(real == F.floor(real))
+        fits = (kind == "integer") | (kind.isin("decimal", "double") & typed.isNotNull() & whole)
         return fits, typed
     if isinstance(dtype, T.DoubleType):
         return kind.isin(*_NUMBER), F.try_variant_get(value, "$", "double")
@@ -65,6 +68,33 @@ def _optional(fits: Column, kind: Column) -> Column:
     return kind.isNull() | (kind == "null") | F.coalesce(fits, F.lit(False))
 
 
+@cache
+def _kind(name: str) -> Column:
+    return J.kind_of_schema(F.col(f"_cs_{name}")).alias(f"_ck_{name}")
+
+
+@cache
+def _item_kinds() -> Column:
+    keys = [fld.name for fld in S.ITEM_TYPE.fields]
+    return F.transform("_ci2", lambda y: F.struct(
+        y["obj"].alias("obj"), *[y[k].alias(k) for k in keys],
+        *[J.kind_of_schema(y[f"{k}_s"]).alias(f"{k}_k") for k in keys]))
+
+
+@cache
+def _route_check(route: str) -> Column:
+    """Whether a route's staged fields fit, which do not, and the typed row."""
+    fields = _fields(route)
+    parts = [_field_parts(fld) for fld in fields]
+    ok = F.lit(True)
+    for fits, _ in parts:
+        ok = ok & fits
+    failing = F.concat_ws(", ", *[F.when(~fits, F.lit(fld.name)) for (fits, _), fld in zip(parts, fields)])
+    row = F.struct(*[typed.alias(fld.name) for (_, typed), fld in zip(parts, fields)])
+    return F.when(F.col("route") == route, F.struct(
+        ok.alias("ok"), failing.alias("failing"), row.alias("row")))
+
+
 def _stage(df: DataFrame) -> DataFrame:
     """Adds the staged value, kind and parsed-time columns conform needs."""
     p = F.col("payload")
@@ -76,8 +106,7 @@ def _stage(df: DataFrame) -> DataFrame:
     staged = names + [f"{parent}__{k}" for parent, k in nested]
     out = out.select("*", *[F.schema_of_variant(F.col(f"_cv_{n}")).alias(f"_cs_{n}")
                             for n in staged])
-    out = out.select("*", *[J.kind_of_schema(F.col(f"_cs_{n}")).alias(f"_ck_{n}")
-                            for n in staged]).drop(*[f"_cs_{n}" for n in staged])
+    out = out.select("*", *[_kind(n) for n in staged]).drop(*[f"_cs_{n}" for n in staged])
     ts_names = ("order_date", "timestamp")
     out = out.select("*", *[parse_iso8601(J.string_of(F.col(f"_cv_{n}"), F.col(f"_ck_{n}")))
                             .alias(f"_ct_{n}") for n in ts_names])
@@ -89,9 +118,7 @@ def _stage(df: DataFrame) -> DataFrame:
     out = out.withColumn("_ci2", F.transform("_ci1", lambda y: F.struct(
         y["obj"].alias("obj"), *[y[k].alias(k) for k in keys],
         *[F.schema_of_variant(y[k]).alias(f"{k}_s") for k in keys])))
-    out = out.withColumn("_ci3", F.transform("_ci2", lambda y: F.struct(
-        y["obj"].alias("obj"), *[y[k].alias(k) for k in keys],
-        *[J.kind_of_schema(y[f"{k}_s"]).alias(f"{k}_k") for k in keys])))
+    out = out.withColumn("_ci3", _item_kinds())
     return out.drop("_ci1", "_ci2")
 
 
@@ -142,16 +169,7 @@ def conform(routed: DataFrame) -> DataFrame:
     route = F.col("route")
     out = _stage(routed)
     for r in S.EVENT_ROUTES:
-        fields = _fields(r)
-        parts = [_field_parts(fld) for fld in fields]
-        ok = F.lit(True)
-        for fits, _ in parts:
-            ok = ok & fits
-        failing = F.concat_ws(", ", *[F.when(~fits, F.lit(fld.name))
-                                      for (fits, _), fld in zip(parts, fields)])
-        row = F.struct(*[typed.alias(fld.name) for (_, typed), fld in zip(parts, fields)])
-        out = out.withColumn(f"_c_{r}", F.when(route == r, F.struct(
-            ok.alias("ok"), failing.alias("failing"), row.alias("row"))))
+        out = out.withColumn(f"_c_{r}", _route_check(r))
     conforms = F.lit(None).cast("boolean")
     failing = F.lit(None).cast("string")
     for r in S.EVENT_ROUTES:

@@ -8,6 +8,8 @@ these columns, so the plan stays small and every value is computed once.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,16 @@ class Fields:
 FIELDS = Fields()
 
 
+@cache
+def _kinds() -> list[Column]:
+    return [J.kind_of_schema(F.col(f"_s_{n}")).alias(f"_k_{n}") for n in ALL_FIELDS]
+
+
+@cache
+def _truths() -> list[Column]:
+    return [J.truthy_of(FIELDS.v(n), FIELDS.k(n)).alias(f"_t_{n}") for n in TRUTH_FIELDS]
+
+
 def stage_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Adds the ``_v_``, ``_k_`` and ``_t_`` columns for every checked field."""
     p = F.col(payload)
@@ -59,11 +71,9 @@ def stage_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
                               J.get(F.col("_v_metadata"), "platform")))
     schemas = values.select("*", *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_s_{n}")
                                    for n in ALL_FIELDS])
-    kinds = schemas.select("*", *[J.kind_of_schema(F.col(f"_s_{n}")).alias(f"_k_{n}")
-                                  for n in ALL_FIELDS])
+    kinds = schemas.select("*", *_kinds())
     kinds = kinds.drop(*[f"_s_{n}" for n in ALL_FIELDS])
-    return kinds.select("*", *[J.truthy_of(FIELDS.v(n), FIELDS.k(n)).alias(f"_t_{n}")
-                               for n in TRUTH_FIELDS])
+    return kinds.select("*", *_truths())
 
 
 def drop_fields(df: DataFrame) -> DataFrame:

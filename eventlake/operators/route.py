@@ -17,6 +17,7 @@ generation and the JSON text is parsed once per row.  No shuffle happens here.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,7 +111,10 @@ def _stage_event_time(df: DataFrame, now: Column) -> DataFrame:
             .drop("_cand", "_cand_kind", "_cand_name", "_parsed"))
 
 
+@cache
 def _error_struct() -> Column:
+    """The first failure of a message.  The expression is large and the same in every
+    plan, so it is built once."""
     type_name = f.string("event_type")
     per_type = F.when(type_name == S.ROUTE_ORDER, VALIDATORS[S.ROUTE_ORDER]()) \
         .when(type_name == S.ROUTE_INVENTORY, VALIDATORS[S.ROUTE_INVENTORY]()) \

@@ -65,7 +65,7 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str, min_fraction: float
 
 def sales_vs_inventory_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units ordered against units booked out as sales, per day and product."""
-    lines = current_rows(orders(spark, tables_dir)).select(
+    lines = current_rows(orders(spark, tables_dir), "order_date", "items").select(
         F.to_date("order_date").alias("day"), F.explode("items").alias("item"))
     ordered = lines.groupBy("day", F.col("item.product_id").alias("product_id")).agg(
         F.sum("item.quantity").cast("bigint").alias("units_ordered"))

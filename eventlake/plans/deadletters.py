@@ -10,6 +10,7 @@ escape or one character), each token becomes hex, and ``unhex`` joins them.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,9 +88,12 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letter_redrive(spark: SparkSession, tables_dir: str, now: Now = None,
-                        output_root: str | None = None) -> DataFrame:
+                        output_root: str | None = None, run_name: str | None = None) -> DataFrame:
     """Run each dead letter's original message through ingestion again.
 
+    Each run adds to ``output_root`` under a name of its own; giving the name of an
+    earlier run replaces that run.
+
     Recovered valid events are appended to the typed tables and the lake of
     ``output_root`` (a scratch folder by default); messages that still fail
     go to that root's dead-letter table.
@@ -99,8 +103,9 @@ def dead_letter_redrive(spark: SparkSession, tables_dir: str, now: Now = None,
     recovered = recover_original(widen(read_table(spark, tables_dir, "dead_letters")))
     root = output_root or new_workspace(spark, "redrive")
     usable = recovered.where("envelope_ok").select("message_id", "publish_time", "data")
-    ingest_frame(usable, root, "redrive", now)
-    routing = read_routing(spark, root).select("message_id", "route", "error_code")
+    run_name = run_name or f"redrive-{uuid.uuid4().hex}"
+    ingest_frame(usable, root, run_name, now)
+    routing = read_routing(spark, root).where(F.col("batch_id") == run_name).select("message_id", "route", "error_code")
     return recovered.select("message_id", "envelope_ok", "original_type", "original_message") \
         .join(routing, "message_id", "left")
 

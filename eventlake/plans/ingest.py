@@ -5,10 +5,10 @@ All three run the same per-batch step: route (column expressions only),
 prepare every output in one pass, persist or stage that frame, and write the
 outputs of :mod:`eventlake.sinks.outputs`.
 
-* The stream reads new files of the message log with a checkpoint, removes
-  redeliveries with a watermark-bounded de-duplication (state for one
-  broker retention period), and hands each micro-batch to ``foreachBatch``;
-  batch ids are ``<run>-<epoch>``, so a replayed epoch overwrites itself.
+* The stream reads new files of the message log with a checkpoint and hands
+  each micro-batch to ``foreachBatch``, which leaves out messages that an
+  earlier batch had.  No message is too late.  Batch ids are
+  ``<run>-<epoch>``, so a replayed epoch overwrites itself.
 * A backfill stages the prepared frame as a table under the output root
   (cutting lineage, so a lost executor does not re-parse the input) and
   fans the outputs out from it.
@@ -19,18 +19,20 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake import schemas as S
+from eventlake.operators.deliveries import first_deliveries
 from eventlake.operators.route import route_messages, text_messages
 from eventlake.session import clock, new_workspace, prepare_session
-from eventlake.sinks.outputs import (counter_columns, output_counts, prepare_batch,
+from eventlake.sinks.outputs import (output_counts, prepare_batch,
                                      read_lake_counts, read_routing, write_batch)
 from eventlake.sources.tables import read_table, table_path, widen
 
 Now = datetime | str | None
-DEDUPE_HORIZON = "7 days"
+#: Files of the message log that one micro-batch takes at most.
+FILES_PER_BATCH = 200
 
 
 def _batch_clock(now: Now) -> datetime | str:
@@ -87,17 +89,24 @@ def run_backfill(lines: DataFrame, root: str, run_name: str = "backfill",
 def read_text_files(spark: SparkSession, glob: str) -> DataFrame:
     """JSON Lines files as ``path, line_number, line`` (1-based numbers).
 
-    Line numbers come from each file's row order, which ``read.text`` keeps
-    within a file; files are never split for that reason (``wholetext``
-    would load whole files into one row).
+    Large files are read in parts by several tasks.  A line's number is its place in its
+    part plus the lines of the file's earlier parts, so only one row per part is ordered.
     """
     prepare_session(spark)
+    part = ["path", "_part"]
     raw = spark.read.option("lineSep", "\n").text(glob).select(
-        F.input_file_name().alias("path"), F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_pos"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("path").orderBy("_pos")
-    return raw.select("path", F.row_number().over(w).cast("bigint").alias("line_number"), "line")
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_part"),
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))
+    parts = raw.groupBy(*part).agg(F.min("_pos").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return raw.join(parts, part).select(
+        "path", (F.col("_pos") - F.col("_first") + F.col("_before") + 1).alias("line_number"), "line")
+
+
+def backfill_files(spark: SparkSession, glob: str, root: str, run_name: str, now: Now = None) -> DataFrame:
+    """Ingest the JSON Lines files that ``glob`` matches as one batch named ``run_name``."""
+    return run_backfill(read_text_files(spark, glob), root, run_name, now)
 
 
 def backfill_ingest(spark: SparkSession, tables_dir: str, now: Now = None,
@@ -111,25 +120,20 @@ def backfill_ingest(spark: SparkSession, tables_dir: str, now: Now = None,
 
 # --- live stream --------------------------------------------------------------
 
-def message_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """New message-log files under ``source_dir`` as a stream."""
+def message_stream(spark: SparkSession, source: str,
+                   max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """New message-log files as a stream; ``source`` is a folder or a pattern of paths."""
     prepare_session(spark)
-    reader = spark.readStream.schema(S.MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return (spark.readStream.schema(S.MESSAGE_SCHEMA).option("pathGlobFilter", "*.parquet")
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
 
-def deduplicated(stream: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop redelivered copies (same message_id and publish_time).
+def message_log(tables_dir: str) -> str:
+    """The message table as a stream source, be it one file or a folder of part files.
 
-    State is kept for ``horizon`` of publish time behind the newest message:
-    the broker redelivers only within its retention, so an older copy
-    cannot arrive.
+    Only a pattern may name either; the brackets make it one.
     """
-    return stream.withWatermark("publish_time", horizon) \
-        .dropDuplicates(["message_id", "publish_time"])
+    return table_path(tables_dir, "inbound_messages")[:-1] + "[t]"
 
 
 class IngestStopped(RuntimeError):
@@ -154,18 +158,19 @@ def run_stream_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpo
     done = {"n": 0, "stopped": False}
     # In a streaming plan current_timestamp() is the micro-batch time, so
     # each batch routes and stamps with one clock.
-    routed = route_messages(deduplicated(stream).withColumn("_clock", clock(now)),
-                            F.col("_clock") if now is None else now)
-    observed = routed.observe("route_counters", *counter_columns(F.col("route")))
+    prepared = prepare_batch(route_messages(stream.withColumn("_clock", clock(now)),
+                                            F.col("_clock") if now is None else now), F.col("_clock"))
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        ingest_routed(batch, root, f"{run_name}-{epoch_id:09d}", F.col("_clock"), stage=False)
+        batch_id = f"{run_name}-{epoch_id:09d}"
+        with first_deliveries(batch, f"{root}/_seen", batch_id) as fresh:
+            write_batch(fresh, root, batch_id, F.col("_clock"))
         done["n"] += 1
         if stop_after_batches is not None and done["n"] >= stop_after_batches:
             done["stopped"] = True
             raise IngestStopped(f"stopped after {done['n']} batches")
 
-    query = (observed.writeStream.foreachBatch(process)
+    query = (prepared.writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     try:
         query.awaitTermination()
@@ -180,7 +185,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, now: Now = None,
                   output_root: str | None = None) -> DataFrame:
     """Ingest the message log as a stream; one row per distinct message."""
     root = output_root or new_workspace(spark, "stream_ingest")
-    stream = message_stream(spark, tables_dir, "inbound_messages.parquet")
+    stream = message_stream(spark, message_log(tables_dir))
     run_stream_ingest(spark, stream, root, f"{root}/_checkpoint", now=now)
     return read_routing(spark, root).select("message_id", "route", "error_code", "event_time",
                                             "event_time_source")
@@ -194,7 +199,7 @@ def ingest_output_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, tables_dir: str, now: Now, job: str) -> str:
     root = new_workspace(spark, job)
-    stream = message_stream(spark, tables_dir, "inbound_messages.parquet")
+    stream = message_stream(spark, message_log(tables_dir))
     run_stream_ingest(spark, stream, root, f"{root}/_checkpoint", now=now)
     return root
 
@@ -233,5 +238,5 @@ def route_counter_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["backfill_ingest", "stream_ingest", "table_append", "lake_jsonl_sink", "dlq_sink",
-           "run_stream_ingest", "run_backfill", "ingest_frame", "message_stream",
-           "counter_columns", "table_path"]
+           "run_stream_ingest", "run_backfill", "backfill_files", "ingest_frame", "message_stream",
+           "message_log"]

@@ -93,15 +93,15 @@ def stock_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_daily_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units booked in and out per warehouse, day and reason, each distinct
-    movement once.  ``units_in`` sums positive changes, ``units_out`` the
-    magnitude of negative ones."""
-    distinct = movements(spark, tables_dir).select(*MOVEMENT_KEY).dropDuplicates()
+    """Units booked in and out per warehouse, day and reason, every stored row counted.
+    ``units_in`` sums positive changes, ``units_out`` the magnitude of negative ones."""
     q = F.col("quantity_change")
-    return distinct.groupBy("warehouse_id", F.to_date("timestamp").alias("day"), "reason").agg(
+    return movements(spark, tables_dir).groupBy(
+        "warehouse_id", F.to_date("timestamp").alias("day"), "reason").agg(
+        F.count("*").alias("movements"),
         F.sum(F.when(q > 0, q).otherwise(0)).cast("bigint").alias("units_in"),
         F.sum(F.when(q < 0, -q).otherwise(0)).cast("bigint").alias("units_out"),
-        F.count("*").alias("movements"))
+        F.coalesce(F.sum("quantity_change"), F.lit(0)).cast("bigint").alias("net"))
 
 
 def product_demand_forecast(spark: SparkSession, tables_dir: str, as_of: Instant = None,
@@ -183,12 +183,12 @@ SELECT inventory_id, product_id, warehouse_id, quantity_change, reason, timestam
 FROM inventory_logs GROUP BY 1, 2, 3, 4, 5, 6
 """
 
-WAREHOUSE_DAILY_MOVEMENT_SQL = f"""
-SELECT warehouse_id, CAST(timestamp AS DATE) AS day, reason,
+WAREHOUSE_DAILY_MOVEMENT_SQL = """
+SELECT warehouse_id, CAST(timestamp AS DATE) AS day, reason, COUNT(*) AS movements,
        CAST(SUM(CASE WHEN quantity_change > 0 THEN quantity_change ELSE 0 END) AS BIGINT)
          AS units_in,
        CAST(SUM(CASE WHEN quantity_change < 0 THEN -quantity_change ELSE 0 END) AS BIGINT)
          AS units_out,
-       COUNT(*) AS movements
-FROM ({DISTINCT_MOVEMENTS_SQL}) GROUP BY 1, 2, 3
+       CAST(COALESCE(SUM(quantity_change), 0) AS BIGINT) AS net
+FROM inventory_logs GROUP BY 1, 2, 3
 """

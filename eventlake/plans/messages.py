@@ -26,7 +26,7 @@ from eventlake.operators.envelope import (dead_letter_envelope, encode_envelope,
                                           tumbling_window)
 from eventlake.operators.fields import FIELDS as f
 from eventlake.operators.route import classify, decode_payload, finish_routing
-from eventlake.session import clock
+from eventlake.session import clock, new_workspace
 from eventlake.sources.tables import read_messages
 
 Now = datetime | str | None
@@ -87,9 +87,19 @@ def extract_event_time(spark: SparkSession, tables_dir: str, now: Now = None) ->
         F.when(bad, F.lit("bad_time_type")).alias("error_code")))
 
 
-def route_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The route of every log row; copies share their original's route."""
-    return routed(spark, tables_dir).select("message_id", "route")
+def split_routes(messages: DataFrame, path: str) -> None:
+    """Write routed messages to one output per route, ``<path>/route=<route>``, in one
+    pass over the input."""
+    (messages.select("message_id", "publish_time", "data", "event_time", "error_code", "route")
+     .write.partitionBy("route").parquet(path))
+
+
+def route_events(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Deliver the four routes as separate outputs, and return the route of every log
+    row as delivered; copies share their original's route."""
+    path = output_path or new_workspace(spark, "routes")
+    split_routes(routed(spark, tables_dir), path)
+    return spark.read.parquet(path).select("message_id", F.col("route").cast("string").alias("route"))
 
 
 def route_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,10 +201,10 @@ def check_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _validator_report(spark: SparkSession, tables_dir: str, route: str) -> DataFrame:
     from eventlake.operators.validate import VALIDATORS
-    df = _typed_objects(classified(spark, tables_dir), (route,))
+    df = _typed_objects(classified(spark, tables_dir), (route,)).where(
+        ~F.coalesce(F.col("_time.bad_type"), F.lit(False)))
     err = VALIDATORS[route]()
-    return _once(df.select("message_id", err.isNull().alias("valid"),
-                           err["code"].alias("error_code"), err["type"].alias("error_type"),
+    return _once(df.select("message_id", err["code"].alias("error_code"),
                            err["message"].alias("error_message")))
 
 
@@ -220,9 +230,21 @@ def _valid(spark: SparkSession, tables_dir: str, now: Now = None) -> DataFrame:
     return routed(spark, tables_dir, now).where(F.col("route") != S.ROUTE_ERROR)
 
 
-def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = conform(_valid(spark, tables_dir))
-    return _once(df.select("message_id", "route", "conforms"))
+def conform_to_schema(spark: SparkSession, tables_dir: str, now: Now = None,
+                      output_path: str | None = None) -> DataFrame:
+    """Whether each valid event fits its table.
+
+    Events that do not fit are written as SchemaError dead letters to
+    ``<output_path>/dead_letters``; both come from one typed pass, which is stored.
+    """
+    path = output_path or new_workspace(spark, "conformance")
+    typed = conform(_valid(spark, tables_dir, now)).select(
+        "message_id", "route", "conforms", "error_code", "error_type", "error_message", "schema_error",
+        F.when(~F.col("conforms"), F.col("data")).alias("data"))
+    _once(typed).write.parquet(f"{path}/checked")
+    checked = spark.read.parquet(f"{path}/checked")
+    dead_letters_of(checked, now).write.parquet(f"{path}/dead_letters")
+    return checked.select("message_id", "route", "conforms")
 
 
 def dead_letters_of(df: DataFrame, now: Now = None) -> DataFrame:

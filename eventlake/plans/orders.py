@@ -85,32 +85,46 @@ def state_view(state: DataFrame) -> DataFrame:
                         b["item_count"].alias("item_count"), "events", "last_ingested")
 
 
-def current_rows(rows: DataFrame) -> DataFrame:
-    """One row per order_id: its current row, with all its columns."""
+def current_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per order_id: the named columns of its current row.  Only these and the
+    columns that decide which row is current are read and shuffled."""
     best = F.max(F.struct(status_rank(F.col("status")).alias("rank"),
                           F.col("ingestion_timestamp").alias("ingested"),
                           F.col("customer_id").alias("customer_id"),
                           F.col("order_date").alias("order_date"),
                           F.col("total_amount").alias("total_amount"),
-                          F.struct(*[F.col(c) for c in rows.columns]).alias("row")))
+                          F.struct(*[F.col(c) for c in columns]).alias("row")))
     return rows.groupBy("order_id").agg(best.alias("_b")).select("_b.row.*")
 
 
+def _refuse_overwriting(state_path: str | None, output_path: str | None) -> None:
+    """A crash while a state is written over itself would lose it."""
+    if state_path is not None and state_path == output_path:
+        raise ValueError("write the merged state to a new folder, then switch to it")
+
+
 def order_status_upsert(spark: SparkSession, tables_dir: str, state_path: str | None = None,
-                        output_path: str | None = None) -> DataFrame:
+                        output_path: str | None = None, batch: str = "orders") -> DataFrame:
     """Merge the order table into a persistent order-state table.
 
     ``state_path`` is an existing state (absent on the first run);
     ``output_path`` receives the merged state (a new folder under the scratch
     root by default).  Merging is associative, so merging new rows into an
-    old state equals a run over all rows, and merging the same rows again
-    only adds to ``events``; rerun on its own output it changes nothing.
+    old state equals a run over all rows.  The state lists the names of the
+    batches in it, and merging a ``batch`` that it has changes nothing.
     """
-    new = order_state(orders(spark, tables_dir))
-    merged = merge_order_state(spark.read.parquet(state_path), new) if state_path else new
-    out = output_path or f"{new_workspace(spark, 'order_state')}/state"
-    merged.write.mode("overwrite").parquet(out)
-    return state_view(spark.read.parquet(out))
+    _refuse_overwriting(state_path, output_path)
+    merged, batches = order_state(orders(spark, tables_dir)), {batch}
+    if state_path:
+        known = {r.batch for r in spark.read.parquet(f"{state_path}/batches").collect()}
+        earlier = spark.read.parquet(f"{state_path}/orders")
+        merged = earlier if batch in known else merge_order_state(earlier, merged)
+        batches |= known
+    out = output_path or new_workspace(spark, "order_state")
+    merged.write.mode("overwrite").parquet(f"{out}/orders")
+    spark.createDataFrame([(b,) for b in sorted(batches)], "batch string").coalesce(1).write.mode(
+        "overwrite").parquet(f"{out}/batches")
+    return state_view(spark.read.parquet(f"{out}/orders"))
 
 
 # --- reports ----------------------------------------------------------------
@@ -172,14 +186,14 @@ def normalise_country(country: Column) -> Column:
 
 def revenue_by_country_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per shipping country and day, each order once."""
-    cur = current_rows(orders(spark, tables_dir))
+    cur = current_rows(orders(spark, tables_dir), "order_date", "shipping_address", "total_amount")
     return (cur.groupBy(F.to_date("order_date").alias("order_day"),
                         normalise_country(F.col("shipping_address.country")).alias("country"))
             .agg(F.count("*").alias("orders"), money_sum(F.col("total_amount")).alias("revenue")))
 
 
 def _current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = current_rows(orders(spark, tables_dir))
+    cur = current_rows(orders(spark, tables_dir), "order_id", "order_date", "items")
     return cur.select("order_id", "order_date", F.explode("items").alias("item"))
 
 
@@ -203,7 +217,7 @@ def top_products_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 def customer_order_stats(spark: SparkSession, tables_dir: str, as_of: Instant = None) -> DataFrame:
     """Recency, frequency and monetary figures per customer."""
-    cur = current_rows(orders(spark, tables_dir))
+    cur = current_rows(orders(spark, tables_dir), "customer_id", "order_date", "total_amount")
     stats = cur.groupBy("customer_id").agg(
         F.count("*").alias("orders"),
         F.sum(F.col("total_amount").cast(MONEY)).alias("_rev"),
@@ -273,6 +287,7 @@ def merge_address_history(spark: SparkSession, new_rows: DataFrame, state_path:
     customers present in ``new_rows`` are recomputed; their previous open
     version is closed by the new one.  Everyone else's history is copied.
     """
+    _refuse_overwriting(state_path, output_path)
     if state_path is None:
         rows, history = new_rows, address_versions(new_rows)
     else:
@@ -299,7 +314,7 @@ def customer_address_history(spark: SparkSession, tables_dir: str,
 def order_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 95th percentile of order value per day
     (rank error at most 1/accuracy)."""
-    cur = current_rows(orders(spark, tables_dir))
+    cur = current_rows(orders(spark, tables_dir), "order_date", "total_amount")
     q = F.percentile_approx("total_amount", [0.25, 0.5, 0.75, 0.95], accuracy)
     per_day = cur.groupBy(F.to_date("order_date").alias("order_day")).agg(
         F.count("*").alias("orders"), q.alias("_q"))
@@ -317,7 +332,7 @@ def order_volume_anomalies(spark: SparkSession, tables_dir: str, weeks: int = 4,
     with lags of 168, 336, ... hours over that spine (one row per hour of
     the span, independent of the data volume).
     """
-    cur = current_rows(orders(spark, tables_dir))
+    cur = current_rows(orders(spark, tables_dir), "order_date")
     hour = F.date_trunc("hour", F.col("order_date"))
     per_hour = cur.groupBy(hour.alias("hour_start")).agg(F.count("*").alias("orders"))
     bounds = per_hour.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
@@ -343,7 +358,7 @@ def order_volume_anomalies(spark: SparkSession, tables_dir: str, weeks: int = 4,
 
 def order_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct product ids of each current order row (``order_id, items``)."""
-    cur = current_rows(orders(spark, tables_dir))
+    cur = current_rows(orders(spark, tables_dir), "order_id", "items")
     return cur.select("order_id", F.array_sort(F.array_distinct(
         F.transform("items", lambda x: x["product_id"]))).alias("basket"))
 

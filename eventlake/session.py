@@ -63,6 +63,13 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{scratch_root(spark)}/eventlake/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern``, in whatever store it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(store.globStatus(path))
+
+
 def clock(now: datetime | str | Column | None) -> Column:
     """The batch clock as a timestamp column: one value for the whole batch.
 

@@ -1,12 +1,9 @@
 """Structured Streaming jobs over the live message log.
 
-Each job reads new message-log files with a checkpoint, removes
-redeliveries with the ingest's watermark-bounded de-duplication and routes
-with the same column expressions as the batch jobs.  Aggregates run as
-checkpointed streaming aggregates in update mode: every micro-batch writes
-the groups it changed, under its batch id, and the current result is the
-latest written value of each group.  No watermark is set on event time, so
-late events still update their window.
+Each job reads new message-log files with a checkpoint, leaves out messages
+that an earlier batch had, and routes with the same column expressions as the
+batch jobs.  Every micro-batch writes its own sums under its batch id, and the
+current result is their total, so late events still count.
 """
 
 from eventlake.streaming.jobs import (dedupe_redelivered_messages, stream_activity_sessions,
