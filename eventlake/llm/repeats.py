@@ -246,7 +246,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 body = text[start:end + length - 1]
                 # A smaller document of this block already sends the same segment.
                 again = first.setdefault(body, doc) < doc
-                keys.append(anchor)
+                if again and bodies and bodies[-1] is None and (
+                        ids[-1] == doc and offsets[-1] + windows[-1] == start):
+                    windows[-1] += end - start
+                    continue
+                keys.append(abs(doc) if again else anchor)
                 ids.append(doc)
                 offsets.append(start)
                 windows.append(end - start)
