@@ -110,7 +110,10 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 # --- anchors -----------------------------------------------------------------------
 
 def _string_hashes(data: np.ndarray) -> np.ndarray:
-    """A mixed hash of the ANCHOR bytes from each position on."""
+    """A hash of 48 bits of the ANCHOR bytes from each position on.
+
+    Collisions only cost needless comparisons, and short hashes travel cheaper.
+    """
     hashes, factor, width = data.astype(np.uint64) + np.uint64(1), 0x9E3779B97F4A7C15, 1
     while width < ANCHOR:
         hashes = hashes[:-width] * np.uint64(factor) + hashes[width:]
@@ -119,7 +122,7 @@ def _string_hashes(data: np.ndarray) -> np.ndarray:
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
-    return hashes
+    return hashes >> np.uint64(16)
 
 
 def _runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
