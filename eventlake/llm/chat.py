@@ -102,29 +102,31 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     keys = ["tree_id", "message_id"]
     ids = messages.select(*keys)
     parents = ids.select("tree_id", F.col("message_id").alias("up"), F.lit(True).alias("there"))
-    jump = written(
+    first = written(
         messages.select(*keys, F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("sum"))
         .join(parents, ["tree_id", "up"], "left")
         .select(*keys, F.when(F.col("there"), F.col("up")).alias("up"), "sum", F.lit(1).cast("long").alias("depth")),
         "paths")
-    # Table k leads 2^k messages up; ``sum`` and ``depth`` cover what it passes.
-    jumps, longest = [jump], jump.count()
-    while not jump.where("up is not null").isEmpty():
-        if 1 << len(jumps) > 2 * longest:
+    # After k rounds ``up`` lies 2^k messages above, and ``sum`` and ``depth`` cover what
+    # was passed.  Messages that have reached their root are not joined again.
+    reached, jumps, longest = first, [], first.count()
+    while not (below := reached.where("up is not null")).isEmpty():
+        if 1 << len(jumps) > longest:
             raise ValueError("some messages answer each other in a circle")
-        above = jump.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
-                            F.col("sum").alias("more"), F.col("depth").alias("further"))
-        jump = written(jump.join(above, ["tree_id", "up"], "left").select(
-            *keys, F.col("next").alias("up"), (F.col("sum") + F.coalesce("more", F.lit(0.0))).alias("sum"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")), "paths")
-        jumps.append(jump)
-    answered = jumps[0].where("up is not null").select("tree_id", F.col("up").alias("message_id")).distinct()
+        jumps.append(below)
+        above = reached.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
+                               F.col("sum").alias("more"), F.col("depth").alias("further"))
+        risen = below.join(above, ["tree_id", "up"]).select(
+            *keys, F.col("next").alias("up"), (F.col("sum") + F.col("more")).alias("sum"),
+            (F.col("depth") + F.col("further")).alias("depth"))
+        reached = written(reached.where("up is null").union(risen), "paths")
+    answered = first.where("up is not null").select("tree_id", F.col("up").alias("message_id")).distinct()
     best = W.partitionBy("tree_id").orderBy(F.desc(F.col("sum") / F.col("depth")), F.desc("depth"), "message_id")
-    path = (jump.join(answered, keys, "left_anti")
+    path = (reached.join(answered, keys, "left_anti")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
             .select("tree_id", F.col("message_id").alias("leaf"), "message_id", "depth"))
-    for reach, jump in enumerate(jumps[:-1]):
-        further = path.join(jump.select(*keys, "up"), keys).where("up is not null").select(
+    for reach, jump in enumerate(jumps):
+        further = path.join(jump.select(*keys, "up"), keys).select(
             "tree_id", "leaf", F.col("up").alias("message_id"), (F.col("depth") - (1 << reach)).alias("depth"))
         path = written(path.union(further), "paths")
     return path
