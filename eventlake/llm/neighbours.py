@@ -25,6 +25,8 @@ TREES = 8
 LEAF_ROWS = 40
 #: Part of the leaves that a query visits.
 VISITED = 0.12
+#: Leaves that a query visits at least, if there are as many.
+LEAST_LEAVES = 128
 #: Vectors of one leaf that are compared in one task.
 GROUP_ROWS = 20_000
 
@@ -116,7 +118,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, sample_rows: in
 
     Both tables hold ``vec_id`` and ``embedding``; see ``usable_vectors`` for rows that
     take no part.  The trees are fitted on about ``sample_rows`` vectors; all are
-    indexed.  ``visited`` is the part of the forest's leaves that a query looks into.
+    indexed.  ``visited`` is the part of the forest's leaves that a query looks into, but never
+    fewer than 128 leaves.
     Vectors whose length differs from most others' take no part.  Of equal vectors
     only the k + 1 smallest ids are indexed, as no more can be among the nearest.
     """
@@ -134,7 +137,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, sample_rows: in
     forest = plant_forest(np.array([r[1] for r in rows]).reshape(-1, sizes["size"]))
     shared = spark.sparkContext.broadcast(forest)
     leaves = len(forest.borders) * (forest.inner + 1)
-    count = max(len(forest.borders), round(visited * leaves))
+    count = max(LEAST_LEAVES, round(visited * leaves))
     # Leaves of very large tables are compared in parts, each with all their queries.
     parts = -(-sizes["count"] // ((forest.inner + 1) * GROUP_ROWS))
 
