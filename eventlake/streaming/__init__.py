@@ -6,6 +6,7 @@ batch jobs.  Every micro-batch writes its own sums under its batch id, and the
 current result is their total, so late events still count.
 """
 
+from eventlake.streaming.enrichment import stream_order_enrichment
 from eventlake.streaming.jobs import (dedupe_redelivered_messages, stream_activity_sessions,
                                       stream_alert_evaluation, stream_order_throughput,
                                       stream_route_counts_windowed)
