@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from eventlake.llm.components import connected_components, local_components
-from eventlake.llm.text import utf8_bytes, written
+from eventlake.llm.text import utf8_bytes
+from eventlake.operators.components import connected_components
+from eventlake.session import written
 from eventlake.sources.tables import read_table
 
 SEED = 42
@@ -28,6 +29,22 @@ SEED = 42
 CROWDED = 512
 
 
+def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest member of each node's component, for nodes 0 to size - 1."""
+    root = np.arange(size)
+    while len(left):
+        a, b = root[left], root[right]
+        apart = a != b
+        left, right, a, b = left[apart], right[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while True:
+            above = root[root]
+            if (above == root).all():
+                break
+            root = above
+    return root
+
+
 def fingerprint(text: bytes, words: int = 3) -> int:
     """SimHash of the text's word shingles, repeats included; 0 for a text without words.
 

@@ -1,15 +1,13 @@
-"""Shared helpers: text columns as flat byte arrays, and tables that cut lineage."""
+"""Shared helpers: text columns as flat byte arrays, and which documents are held out."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlake.session import new_workspace
-
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of an Arrow column as one byte array, and each text's offsets in it.
@@ -27,14 +25,6 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` as a table in the shared scratch folder: computed once, and safe to read
-    again after an executor is lost."""
-    path = new_workspace(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def held_out(doc_id: Column) -> Column:
     """One document in five, chosen by its id, is never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
