@@ -9,14 +9,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Words that a worker remembers; beyond them it starts afresh.
+#: Words that a worker remembers; beyond them it forgets the later half, as common words
+#: are met early.
 KNOWN_WORDS = 400_000
+#: New words that are encoded as one string, which costs less than one by one.
+JOINED_WORDS = 400
+#: Parts the words of such a string; words that hold it are encoded alone.
+SEPARATOR = "|"
 #: Bytes of text whose words are looked up together.
 BLOCK_BYTES = 1 << 19
 
@@ -38,6 +44,7 @@ class WordTokens:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        [self.separator_id] = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
 
     @classmethod
     def of(cls, definition: str) -> WordTokens:
@@ -51,12 +58,25 @@ class WordTokens:
         """The ids of each text; a null text has none."""
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
+        self._learn(set().union(*words).difference(self.known))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
+    def _learn(self, words: set[str]) -> None:
+        plain = [w for w in words if SEPARATOR not in w]
+        groups = [plain[i:i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
+        groups += [[w] for w in words if SEPARATOR in w]
+        joined = [f" {SEPARATOR} ".join(group) for group in groups]
+        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(coded.ids, "<u4")
+            raw = ids.tobytes()
+            if len(group) == 1:
+                self.known[group[0]] = raw
+                continue
+            ends = 4 * np.flatnonzero(ids == self.separator_id)
+            for word, start, end in zip(group, [0, *(ends + 4).tolist()], [*ends.tolist(), len(raw)]):
+                self.known[word] = raw[start:end]
+
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text of an Arrow column, some texts at a time."""
         ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from eventlake.llm import packing as P
+from eventlake.llm import tokens
 from eventlake.llm.tokens import WORD_TOKENIZER
 
 
@@ -36,7 +37,8 @@ def test_bound_never_exceeds_the_optimum():
 @pytest.mark.parametrize("group", [50_000, 3])
 def test_pieces_hold_all_tokens_in_order(spark, docs, monkeypatch, group):
     monkeypatch.setattr(P, "GROUP_PIECES", group)
-    texts = {1: None, 2: "", 3: "One  two,\tthree\x1cfour five", 4: "Word's end.\n" * 3000, 5: "é ́x 😀"}
+    texts = {1: None, 2: "", 3: "One  two,\tthree\x1cfour five", 4: "Word's end.\n" * 3000, 5: "é ́x 😀",
+             31: "a|b | || <|endoftext|> |", 32: "x<|startoftext|>y  |z it's I'LL 12|34 \u2028 ΣΑΣ İ"}
     texts |= {i: "some words " * i for i in range(6, 30)}
     rows = P.pack_documents(docs(list(texts.items())), with_ids=True).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
@@ -58,6 +60,14 @@ def test_pieces_hold_all_tokens_in_order(spark, docs, monkeypatch, group):
         assert end <= 4096
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 10)
+    words = tokens.WordTokens(tokens.tokenizer_json())
+    text = " ".join(f"word{i} a|{i}" for i in range(40))
+    want = np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert [words.encode([text, None]) for _ in range(3)] == [[want, b""]] * 3
+
+
 def test_repeated_rows_and_empty_tables(spark, docs):
     table = docs([(1, "a"), (1, "a"), (None, "a")])
     assert P.pack_documents(table).count() == 3
