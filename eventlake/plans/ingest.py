@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eventlake import schemas as S
 from eventlake.operators.deliveries import first_deliveries
 from eventlake.operators.route import route_messages, text_messages
-from eventlake.session import clock, new_workspace, prepare_session
+from eventlake.session import clock, new_workspace, path_exists, prepare_session
 from eventlake.sinks.outputs import (output_counts, prepare_batch,
                                      read_lake_counts, read_routing, write_batch)
 from eventlake.sources.tables import read_table, table_path, widen
@@ -191,6 +191,22 @@ def stream_ingest(spark: SparkSession, tables_dir: str, now: Now = None,
                                             "event_time_source")
 
 
+def ingest_new_files(spark: SparkSession, source: str, root: str, now: Now = None) -> DataFrame:
+    """One scheduled run: ingest the message files that ``source`` got since the last run.
+
+    All runs into one ``root`` share its checkpoint and its table of seen messages, so
+    each file is read once and each message counts once.  Returns the routing of the
+    messages that this run took: none if no file is new, though the first run needs some.
+    A batch that a failed run had written before it stopped is replaced, and stays with
+    that run.
+    """
+    last = ""
+    if path_exists(spark, f"{root}/routing/*"):
+        last = read_routing(spark, root).agg(F.max("batch_id")).first()[0] or ""
+    run_stream_ingest(spark, message_stream(spark, source), root, f"{root}/_checkpoint", now=now)
+    return read_routing(spark, root).where(F.col("batch_id") > last)
+
+
 def ingest_output_counts(spark: SparkSession, root: str) -> DataFrame:
     return output_counts(spark, root)
 
@@ -238,5 +254,5 @@ def route_counter_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["backfill_ingest", "stream_ingest", "table_append", "lake_jsonl_sink", "dlq_sink",
-           "run_stream_ingest", "run_backfill", "backfill_files", "ingest_frame", "message_stream",
-           "message_log"]
+           "run_stream_ingest", "ingest_new_files", "run_backfill", "backfill_files",
+           "ingest_frame", "message_stream", "message_log"]

@@ -106,14 +106,15 @@ def warehouse_daily_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_demand_forecast(spark: SparkSession, tables_dir: str, as_of: Instant = None,
                             lookback_days: int = 28, horizon_days: int = 7) -> DataFrame:
-    """Forecast sales per product and warehouse for the next ``horizon_days``.
+    """Units expected to sell on each of the next ``horizon_days``, per product and warehouse.
 
     Daily units sold (minus the sum of ``sale`` movements, each distinct
     movement once) over the ``lookback_days`` whole UTC days before
     ``as_of`` are fitted with a least-squares line; days without sales count
-    as zero.  The fit needs only per-pair sums, so it is one aggregate.  The
-    forecast is the line's sum over the horizon (never below zero), compared
-    with the stock on hand at ``as_of`` to flag likely stock-outs.
+    as zero.  The fit needs only per-pair sums, so it is one aggregate.  A
+    day's forecast is the line's value, never below zero.  ``stock_after`` is the stock
+    on hand at ``as_of`` less all sales forecast up to that day, and ``stockout_risk``
+    tells whether it is below zero.
     """
     end_day = F.to_date(_as_of(as_of))
     rows = movements(spark, tables_dir).where(F.col("timestamp") <= _as_of(as_of))
@@ -129,19 +130,19 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str, as_of: Instant
     sx = sum(range(lookback_days))
     sxx = sum(i * i for i in range(lookback_days))
     fit = daily.groupBy(*PAIR).agg(F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y"))
-                                   .alias("sxy"), F.count("*").alias("sales_days"))
+                                   .alias("sxy"))
     slope = (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)
     intercept = (F.col("sy") - slope * sx) / n
-    future = [intercept + slope * (lookback_days + h) for h in range(horizon_days)]
-    forecast = sum([F.greatest(v, F.lit(0.0)) for v in future[1:]],
-                   F.greatest(future[0], F.lit(0.0)))
-    model = fit.select(*PAIR, "sales_days", (F.col("sy") / n).alias("mean_daily_units"),
-                       slope.alias("trend_per_day"), forecast.alias("forecast_units"))
-    joined = model.join(stock, list(PAIR), "left")
-    return joined.select(*PAIR, "sales_days", "mean_daily_units", "trend_per_day",
-                         "forecast_units", F.coalesce("on_hand", F.lit(0)).alias("on_hand"),
-                         (F.col("forecast_units") > F.coalesce("on_hand", F.lit(0)))
-                         .alias("stockout_risk"))
+    days, sold = [], F.lit(0.0)
+    for ahead in range(horizon_days):
+        units = F.greatest(intercept + slope * (lookback_days + ahead), F.lit(0.0))
+        sold = sold + units
+        days.append(F.struct(F.date_add(end_day, ahead).alias("day"), units.alias("forecast_units"),
+                             sold.alias("sold")))
+    forecast = fit.select(*PAIR, F.inline(F.array(*days)))
+    left = F.coalesce("on_hand", F.lit(0)) - F.col("sold")
+    return forecast.join(stock, list(PAIR), "left").select(
+        *PAIR, "day", "forecast_units", left.alias("stock_after"), (left < 0).alias("stockout_risk"))
 
 
 # --- expected results as DuckDB SQL (tables as views under their names) -------

@@ -52,6 +52,23 @@ def test_late_messages_arrive_once_and_new_files_are_picked_up(spark, scratch):
     assert counts["inventory_logs"] == 3 and counts["dead_letters"] == 1 and counts["lake"] == 3
 
 
+def test_scheduled_runs_take_only_what_is_new(spark, scratch):
+    log, out = f"{scratch}/landing", f"{scratch}/out"
+
+    def run():
+        return sorted((r.message_id, r.route) for r in ingest.ingest_new_files(spark, log, out).collect())
+
+    land(spark, log, [(1, 0, movement(1)), (2, 0, "{")])
+    assert run() == [(1, "inventory"), (2, "error")]
+    assert run() == []
+    land(spark, log, [(1, 0, movement(1))])
+    assert run() == []
+    land(spark, log, [(3, -9 * 24 * 60, movement(3)), (2, 0, "{")])
+    assert run() == [(3, "inventory")]
+    counts = {r.output: r.row_count for r in output_counts(spark, out).collect()}
+    assert counts["inventory_logs"] == 2 and counts["dead_letters"] == 1
+
+
 def test_backfill_with_a_later_clock_leaves_the_lake_as_it_was(spark, scratch):
     lines = spark.createDataFrame([("f", 1, movement(1, timestamp="")), ("f", 2, "")],
                                   "path string, line_number long, line string")
