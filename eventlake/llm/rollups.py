@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlake.llm.tokens import WordTokens, tokenizer_json
 
@@ -24,20 +25,23 @@ DELTAS = ("source string, lang string, tokenizer_version string, "
           "documents long, tokens long, batch string")
 
 
-def count_tokens(changes: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``source``, ``lang``, ``sign`` and the number of ``tokens`` of each whole text."""
-    definition = changes.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
+def count_tokens(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``documents`` with the number of ``tokens`` of each whole text in place of the
+    ``text``."""
+    definition = documents.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
+    others = documents.drop("text", "tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens.of(definition.value)
         for batch in batches:
-            counts = np.fromiter((len(ids) // 4 for ids in words.encode_column(batch.column(3))),
+            *columns, texts = batch.columns
+            counts = np.fromiter((len(ids) // 4 for ids in words.encode_column(texts)),
                                  np.int64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(counts)],
-                                             ["source", "lang", "sign", "tokens"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)],
+                                             [*batch.schema.names[:-1], "tokens"])
 
-    return changes.select("source", "lang", F.col("sign").cast("long"), "text").mapInArrow(
-        count, "source string, lang string, sign long, tokens long")
+    return documents.select(*others.columns, "text").mapInArrow(
+        count, StructType([*others.schema, StructField("tokens", LongType())]))
 
 
 def commit_changes(changes: DataFrame, path: str, batch: str, version: str,
@@ -49,8 +53,15 @@ def commit_changes(changes: DataFrame, path: str, batch: str, version: str,
     languages have totals of their own.  A batch name that was committed before is
     replaced.
     """
-    signed = changes.withColumn("sign", F.coalesce("sign", F.lit(1)))
-    sums = (count_tokens(signed, tokenizer).groupBy("source", "lang")
+    commit_counts(count_tokens(changes.select("source", "lang", "sign", "text"), tokenizer),
+                  path, batch, version)
+
+
+def commit_counts(counts: DataFrame, path: str, batch: str, version: str) -> None:
+    """:func:`commit_changes` for documents that are counted already (source, lang,
+    tokens, sign), so that their texts need not be read or moved again."""
+    sign = F.coalesce("sign", F.lit(1)).cast("long")
+    sums = (counts.withColumn("sign", sign).groupBy("source", "lang")
             .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
             .select("source", "lang", F.lit(version).alias("tokenizer_version"), "documents", "tokens",
                     F.lit(batch).alias("batch")))
