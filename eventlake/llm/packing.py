@@ -6,8 +6,9 @@ fullest sequence that still takes it.  Dual feasible functions then give a numbe
 sequences below which no packing of the group can go.
 
 A group that meets its bound keeps all sequences but the emptiest.  A group with a gap
-keeps only full ones.  What is left over from all groups is exchanged, and packed again
-in fewer groups, until one group remains.  Only lengths travel, never texts.
+keeps only full ones.  The sequences left over from all groups are exchanged, and their
+pieces packed again where that takes fewer sequences.  This goes on until one group
+remains or a round saves no sequence.  Only lengths travel, never texts.
 """
 
 from __future__ import annotations
@@ -113,17 +114,23 @@ def document_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int
 
 
 def _group_packer(capacity: int, turn: int, last: bool) -> Callable:
-    """Packs one group; ``kept`` marks the sequences that stay as they are."""
+    """Packs one group; ``kept`` marks the sequences that stay as they are.  After the
+    first turn the pieces come in sequences, which are used again unless fewer do."""
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         lengths = table.column("length").to_numpy()
         bins, offsets = best_fit_decreasing(lengths, capacity)
+        if turn:
+            earlier, places = np.unique(table.column("sequence_id").to_numpy(), return_inverse=True)
+            if len(earlier) <= bins.max() + 1:
+                bins, offsets = places, table.column("offset").to_numpy()
+            table = table.drop_columns(["sequence_id", "offset"])
         used = np.bincount(bins, lengths).astype(np.int64)
         gap = len(used) > fewest_sequences(lengths, capacity)
         kept = np.ones(len(used), bool)
         if not last:
             kept = used == capacity if gap else np.arange(len(used)) != used.argmin()
-        number = (turn << 56) + (key[0].as_py() << 24) + bins
+        number = (turn << 48) + (key[0].as_py() << 24) + bins
         return (table.drop_columns(["group"])
                 .append_column("sequence_id", pa.array(number))
                 .append_column("offset", pa.array(offsets))
@@ -139,25 +146,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``pieces`` needs a ``length`` from 1 to ``capacity``; other columns are kept, and
     should be few and short, as they travel with it.
     """
-    columns = pieces.columns
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    left = written(pieces, "pieces")
-    done, turn = None, 0
+    left, dealt_by = written(pieces, "pieces"), pieces.columns
+    done, before, turn = None, None, 0
     count = left.count()
     while True:
         groups = max(1, -(-count // GROUP_PIECES))
-        dealt = left.withColumn("group", F.pmod(F.xxhash64(*columns, F.lit(turn)), F.lit(groups)))
+        dealt = left.withColumn("group", F.pmod(F.xxhash64(*dealt_by, F.lit(turn)), F.lit(groups)))
         packed = written(dealt.groupBy("group").applyInArrow(
             _group_packer(capacity, turn, groups == 1), f"{fields}, sequence_id long, offset long, kept boolean"), "pieces")
-        closed = packed.where("kept").drop("kept")
+        # Each sequence has one piece at offset 0.
+        sequences, sequences_left, count = packed.agg(
+            *(F.count_if(F.expr(c)) for c in ("offset = 0", "offset = 0 and not kept", "not kept"))).first()
+        last = groups == 1 or sequences == before
+        closed = (packed if last else packed.where("kept")).drop("kept")
         done = closed if done is None else done.union(closed)
-        left = packed.where("not kept").select(columns)
-        before, count, turn = count, left.count(), turn + 1
-        if groups == 1:
+        if last:
             return done
-        if count > before // 2:
-            # Gaps almost everywhere: further exchange would not close them.
-            return done.union(packed.where("not kept").drop("kept"))
+        left, dealt_by = packed.where("not kept").drop("kept"), ["sequence_id"]
+        before, turn = sequences_left, turn + 1
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,

@@ -60,6 +60,22 @@ def test_pieces_hold_all_tokens_in_order(spark, docs, monkeypatch, group):
         assert end <= 4096
 
 
+def test_groups_with_gaps_exchange_until_no_sequence_is_saved(spark, monkeypatch):
+    monkeypatch.setattr(P, "GROUP_PIECES", 30)
+    lengths = np.random.default_rng(3).integers(1000, 2000, 1000)
+    pieces = spark.createDataFrame(list(enumerate(lengths.tolist())), "doc_id long, length long")
+    rows = P.pack_pieces(pieces).collect()
+    assert sorted((r.doc_id, r.length) for r in rows) == list(enumerate(lengths))
+    places = defaultdict(list)
+    for r in rows:
+        places[r.sequence_id].append((r.offset, r.length))
+    for sequence in places.values():
+        offsets, sizes = zip(*sorted(sequence))
+        assert list(offsets) == [0, *np.cumsum(sizes)[:-1]] and sum(sizes) <= 4096
+    together = P.best_fit_decreasing(lengths, 4096)[0].max() + 1
+    assert len(places) <= together * 1.02
+
+
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(tokens, "KNOWN_WORDS", 10)
     words = tokens.WordTokens(tokens.tokenizer_json())
