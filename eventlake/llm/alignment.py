@@ -5,19 +5,19 @@ their start; wherever a start reaches the highest end so far, a new group begins
 is where both tokenizers end a token.  Within a group the tokens overlap in a staircase,
 and each overlap of an A and a B token is one link.
 
-Neither tokenizer joins bytes across a space that follows a visible character, so texts
-are aligned word by word, and a word that comes again is looked up.  What a link is worth
-depends on how often its pair of ids is linked in the whole corpus: pairs are counted
-from the written alignment and then looked up in slices of bounded size.
+What a link is worth depends on how often its pair of ids is linked in the whole corpus:
+pairs are counted from the written alignment and then looked up in slices of bounded size.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
 from collections.abc import Iterator
 from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +30,19 @@ from eventlake.llm.text import text_blocks
 from eventlake.session import written
 from eventlake.sources.tables import read_table
 
-BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Words that a worker remembers; beyond them it forgets the later half.
-KNOWN_WORDS = 200_000
-#: New words that are encoded as one text.
-JOINED_WORDS = 400
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+#: How the byte tokenizer parts a text before it merges bytes.
+BYTE_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of a text that are aligned together.
+PART_CHARS = 1 << 19
 #: Pairs of ids that are sent to the tasks at once.
 SLICE_PAIRS = 2_000_000
 #: A link's pair of ids as one number: the A id times this, plus the B id.
 PAIR_BASE = 1 << 31
 
-_TWO_SPACES = re.compile(r"\s\s")
-_WORD_STARTS = re.compile(r"(?<=\S)(?= )")
-_OUTER_SPACE = re.compile(r"\A\s|\s\Z|\A\Z")
-# The end of an item in the written form of a group: before a token of the same side,
-# before the group's B tokens, before the next group, and after the last one.
+_WORD_END = re.compile(r"\S (?=\S)")
+# What follows an id in the written form: a token of the same side, the group's B tokens,
+# the next group, or nothing.
 _MARKS = (b",", b"|", b";", b"")
 
 
@@ -73,118 +71,106 @@ def coalesce_spans(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray,
     return group[:len(a_ends)], group[len(a_ends):], pair[0], pair[1] - len(a_ends)
 
 
-class WordAligner:
-    """Aligned words of a byte-level tokenizer (A) and a piece tokenizer (B).
+class TokenAligner:
+    """Aligned token ids of a byte-level tokenizer (A) and a piece tokenizer (B).
 
-    A word stands for itself with a space before it.
+    B puts a space before every text, so A reads one too.
     """
 
-    _by_definition: dict[int, WordAligner] = {}
+    _by_definition: dict[int, TokenAligner] = {}
 
-    def __init__(self, byte_json: str, piece_model: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, byte_ranks: bytes, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a = Tokenizer.from_str(byte_json)
-        self.a.encode_special_tokens = True
+        from tiktoken import Encoding
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, byte_ranks.splitlines())}
+        self.a = Encoding("bytes", pat_str=BYTE_PARTS, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=piece_model)
-        to_byte = _byte_alphabet()
-        a_bytes = [bytes(map(to_byte.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                   for i, p in enumerate(pieces)]
         self.space = self.b.piece_to_id("▁")
-        self.token_bytes = a_bytes, b_bytes
-        self.lengths = [np.array(list(map(len, side))) for side in self.token_bytes]
-        self.items = [b"%d%s" % (i, mark) for i in range(max(len(a_bytes), len(b_bytes))) for mark in _MARKS]
-        #: Word: (groups as text, links as numbers, A tokens), or None if a side loses bytes.
-        self.known: dict[str, tuple[bytes, bytes, int] | None] = {}
+        a_bytes = sorted(ranks, key=ranks.get)
+        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+                        for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, side))) for side in (a_bytes, self.b_bytes))
+        self.items = [b"%d%s" % (i, mark) for i in range(max(len(a_bytes), len(self.b_bytes))) for mark in _MARKS]
 
     @classmethod
-    def of(cls, definitions: tuple[str, bytes]) -> WordAligner:
-        """One table for all tasks that a Python worker runs."""
+    def of(cls, definitions: tuple[bytes, bytes]) -> TokenAligner:
+        """One for all tasks that a Python worker runs."""
         key = hash(definitions)
         if key not in cls._by_definition:
             cls._by_definition[key] = cls(*definitions)
         return cls._by_definition[key]
 
-    def align(self, texts: list[str]) -> list[tuple[bytes, bytes, int] | None]:
-        """Groups, links and A tokens of each text; None for one without tokens."""
-        words = [_words(t) for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
-        self._learn(set().union(*words).difference(self.known))
-        found = []
-        for text, parts in zip(texts, words):
-            entries = list(map(self.known.__getitem__, parts))
-            if not text or None in entries:
-                found.append(None)
-                continue
-            groups, links, a_tokens = zip(*entries)
-            found.append((b";".join(groups), b"".join(links), sum(a_tokens)))
-        return found
-
-    def _learn(self, words: set[str]) -> None:
-        alone = [w for w in words if _OUTER_SPACE.search(w)]
-        plain = [w for w in words if not _OUTER_SPACE.search(w)]
-        batches = [plain[i:i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)] + [[w] for w in alone]
-        joined = [" ".join(batch) for batch in batches]
-        a_ids = [e.ids for e in self.a.encode_batch_fast([f" {t}" for t in joined], add_special_tokens=False)]
-        b_ids = [ids or [self.space] for ids in self.b.encode(joined, num_threads=1)]
-        for batch, text, a, b in zip(batches, joined, a_ids, b_ids):
-            raw = f" {text}".encode()
-            whole = all(b"".join(map(table.__getitem__, ids)) == raw
-                        for table, ids in zip(self.token_bytes, (a, b)))
-            if whole:
-                self.known.update(zip(batch, self._aligned(batch, np.array(a), np.array(b))))
-            elif len(batch) == 1:
-                self.known[batch[0]] = None
-            else:
-                for word in batch:
-                    self._learn({word})
-
-    def _aligned(self, words: list[str], a: np.ndarray, b: np.ndarray) -> Iterator[tuple[bytes, bytes, int]]:
-        a_ends, b_ends = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        a_group, b_group, a_link, b_link = coalesce_spans(a_ends, b_ends)
-        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+    def align(self, texts: list[str]) -> Iterator[tuple[bytes, np.ndarray, int] | None]:
+        """Written groups, links and the number of A tokens of each text; None for one
+        that has no tokens or whose tokens do not give back its bytes."""
+        coded = list(map(self._encode, texts))
+        whole = [ids for ids in coded if ids]
+        if not whole:
+            yield from coded
+            return
+        a, b = (np.concatenate(side) for side in zip(*whole))
+        a_group, b_group, a_link, b_link = coalesce_spans(np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b]))
+        links = a[a_link].astype(np.int64) * PAIR_BASE + b[b_link]
+        a_stop, b_stop = (np.cumsum([len(ids[side]) for ids in whole]) for side in (0, 1))
+        link_stop = np.searchsorted(a_link, a_stop)
         # Items in written order: by group, A before B.
-        order = np.lexsort((np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a_group, b_group])))
-        side = (order >= len(a)).astype(np.int64)
-        group = np.concatenate([a_group, b_group])[order]
-        mark = np.zeros(len(order), np.int64)
-        mark[:-1] = np.where(group[1:] != group[:-1], 2, side[1:] - side[:-1])
-        a_stop, b_stop = np.searchsorted(a_ends, ends) + 1, np.searchsorted(b_ends, ends) + 1
-        mark[a_stop + b_stop - 1] = 3
-        items = list(map(self.items.__getitem__, (np.concatenate([a, b])[order] * 4 + mark).tolist()))
-        links = (a[a_link] * PAIR_BASE + b[b_link])[np.argsort(a_link, kind="stable")].astype("<i8").tobytes()
-        link_stop = 8 * np.searchsorted(np.sort(a_link), a_stop)
+        a_place = np.arange(len(a)) + np.searchsorted(b_group, a_group)
+        b_place = np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")
+        item = np.empty(len(a) + len(b), np.int64)
+        item[a_place], item[b_place] = a * 4, b * 4
+        last = np.flatnonzero(np.diff(a_group, append=-1))
+        item[a_place[last]] += 1
+        item[b_place[np.flatnonzero(np.diff(b_group, append=-1))]] += 2
+        item[a_stop + b_stop - 1] += 1
+        items = list(map(self.items.__getitem__, item.tolist()))
+        ends = zip((a_stop + b_stop).tolist(), link_stop.tolist(), a_stop.tolist())
         item_at = link_at = a_at = 0
-        for stop, link, a_to in zip((a_stop + b_stop).tolist(), link_stop.tolist(), a_stop.tolist()):
-            yield b"".join(items[item_at:stop]), links[link_at:link], a_to - a_at
-            item_at, link_at, a_at = stop, link, a_to
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The letter that a byte-level vocabulary writes for each byte: visible Latin-1
-    characters stand for themselves, the others follow from U+0100 on."""
-    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in seen]
-    return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-def _words(text: str) -> list[str]:
-    """The words of a text, cut only at spaces that follow a visible character."""
-    if _TWO_SPACES.search(f" {text}"):
-        return [w[1:] for w in _WORD_STARTS.split(f" {text}")]
-    return text.split(" ")
-
-
-def tokenizer_files(folder: str | None = None) -> tuple[str, bytes]:
+        for ids in coded:
+            if not ids:
+                yield None
+                continue
+            item_to, link_to, a_to = next(ends)
+            yield b"".join(items[item_at:item_to]), links[link_at:link_to], a_to - a_at
+            item_at, link_at, a_at = item_to, link_to, a_to
+
+    def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        b = self.b.encode(text) or [self.space]
+        raw = f" {text}"
+        if b"".join(map(self.b_bytes.__getitem__, b)) != raw.encode():
+            return None
+        return np.array(self.a.encode_ordinary(raw)), np.array(b)
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A long text in parts, cut only at spaces that follow a visible character, where
+    both tokenizers end a token.  Each part leaves out the space before it."""
+    at = 0
+    while len(text) - at > PART_CHARS:
+        cut = _WORD_END.search(text, at + PART_CHARS)
+        if not cut:
+            break
+        yield text[at:cut.start() + 1]
+        at = cut.end()
+    yield text[at:]
+
+
+def tokenizer_files(folder: str | None = None) -> tuple[bytes, bytes]:
     """Both tokenizers' definitions, to be sent to the tasks; ``folder`` defaults to the
     one that TOKENIZER_DIR names."""
     folder = folder or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, BYTE_TOKENIZER)) as a, open(os.path.join(folder, PIECE_TOKENIZER), "rb") as b:
-        return a.read(), b.read()
+    return tuple(Path(folder, name).read_bytes() for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+
+
+def _aligned(aligner: TokenAligner, texts: list[str]) -> Iterator[tuple[list[bytes], list[np.ndarray], int]]:
+    """Written groups and links of each text, by part, and its number of A tokens."""
+    short = aligner.align([t if len(t) <= PART_CHARS else "" for t in texts])
+    for text, entry in zip(texts, short):
+        entries = [entry] if len(text) <= PART_CHARS else [next(aligner.align([part])) for part in _parts(text)]
+        if not text or None in entries:
+            yield [], [], 0
+        else:
+            groups, links, a_tokens = zip(*entries)
+            yield list(groups), list(links), sum(a_tokens)
 
 
 COUNTED = ("n_a", "n_b", "n_groups", "n_links")
@@ -203,22 +189,22 @@ def align_texts(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
                          StructField("groups_sha256", StringType()), StructField("links", ArrayType(LongType()))])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = WordAligner.of(shared.value)
+        aligner = TokenAligner.of(shared.value)
         for batch in batches:
             at = 0
             for texts in text_blocks(batch.column(1)):
                 numbers, digests, links = [], [], []
-                for entry in aligner.align(texts):
-                    groups, pairs, a_tokens = entry or (b"", b"", 0)
-                    n_groups = groups.count(b";") + 1 if groups else 0
-                    numbers.append((a_tokens, len(pairs) // 8 + n_groups - a_tokens, n_groups, len(pairs) // 8))
-                    digests.append(hashlib.sha256(groups).hexdigest() if groups else "")
-                    links.append(pairs)
+                for groups, pairs, a_tokens in _aligned(aligner, texts):
+                    n_links = sum(map(len, pairs))
+                    n_groups = sum(g.count(b";") + 1 for g in groups)
+                    numbers.append((a_tokens, n_links + n_groups - a_tokens, n_groups, n_links))
+                    digests.append(hashlib.sha256(b";".join(groups)).hexdigest() if groups else "")
+                    links += pairs
                 columns = np.array(numbers, np.int64).T
-                offsets = np.concatenate([[0], np.cumsum(columns[3])]).astype(np.int32)
+                offsets = np.append(0, np.cumsum(columns[3])).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)), *map(pa.array, columns), pa.array(digests),
-                     pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(links), "<i8"))], schema.names)
+                     pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *links]))], schema.names)
                 at += len(texts)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, schema)

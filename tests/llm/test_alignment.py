@@ -18,10 +18,13 @@ TEXTS = ["The quick brown fox, unbelievably   quick", "x \n \n y\n\n z ", " lead
 def expected():
     """Every text encoded whole, and all pairs of its tokens compared."""
     folder = os.environ["TOKENIZER_DIR"]
-    a = Tokenizer.from_file(os.path.join(folder, A.BYTE_TOKENIZER))
+    a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     a.encode_special_tokens = True
     b = SentencePieceProcessor(model_file=os.path.join(folder, A.PIECE_TOKENIZER))
-    letters = A._byte_alphabet()
+    # The letter that this vocabulary writes for each byte.
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [n for n in range(256) if n not in seen]
+    letters = {chr(n): n for n in seen} | {chr(256 + i): n for i, n in enumerate(hidden)}
     rows, links = [], []
     for text in TEXTS:
         raw = f" {text}".encode()
@@ -62,11 +65,14 @@ def test_matches_whole_texts_compared_token_by_token(spark, docs, expected, monk
     assert expected[0][0] > 0 and expected[9] == expected[10] == expected[11] == (0, 0, 0, 0, 0, 0, "")
 
 
-def test_words_are_learned_again_when_forgotten(monkeypatch):
-    monkeypatch.setattr(A, "KNOWN_WORDS", 2)
-    aligner = A.WordAligner(*A.tokenizer_files())
-    first = aligner.align(["one two three four"])
-    assert aligner.align(["five six", "one two three four"])[1] == first[0]
+@pytest.mark.parametrize("text", ["one two\nthree  four \n five", "word " * 50, "x" * 300, " a  b \n c " * 20])
+def test_long_texts_are_aligned_in_parts(monkeypatch, text):
+    aligner = A.TokenAligner(*A.tokenizer_files())
+    [whole] = A._aligned(aligner, [text])
+    monkeypatch.setattr(A, "PART_CHARS", 6)
+    [parts] = A._aligned(aligner, [text])
+    assert b";".join(parts[0]) == whole[0][0] and parts[2] == whole[2]
+    assert [p for part in parts[1] for p in part] == whole[1][0].tolist()
 
 
 def test_odd_rows(spark, docs):
