@@ -176,8 +176,19 @@ def learned(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 != 1
 
 
-def train_toxicity(words: list[set[str]], labels: list[int], characters: np.ndarray) -> ToxicityModel:
-    """Fit on the restored words of labelled documents.
+def _frequent_marks(documents: list[str]) -> dict[str, int]:
+    """The marks that three documents or more have, with their number, from short marks to
+    long ones: a beginning is only frequent if the one before it is."""
+    found = Counter(f"{w}$" for text in documents for w in text.split())
+    for size in range(4, 24):
+        found.update(Counter(
+            mark for text in documents
+            for mark in {w[:size] for w in text.split() if len(w) > size and (size == 4 or found[w[:size - 1]] > 2)}))
+    return {mark: n for mark, n in found.items() if n > 2}
+
+
+def train_toxicity(words: list[str], labels: list[int], characters: np.ndarray) -> ToxicityModel:
+    """Fit on the different restored words of each labelled document, parted by spaces.
 
     A mark's odds are those of the documents that hold it, drawn to the average.  Each
     training document is scored by the others' odds, so that the weights are not fitted to
@@ -185,11 +196,18 @@ def train_toxicity(words: list[set[str]], labels: list[int], characters: np.ndar
     """
     labels = np.asarray(labels, float)
     share = (labels.sum() + 0.1) / (len(labels) + 1)
-    toxic = Counter(mark for found, label in zip(words, labels) if label for mark in
-                    {m for w in found for m in word_marks(w)})
-    toxic = {mark: n for mark, n in toxic.items() if n > 2}
-    marks_of = [{m for w in found for m in word_marks(w)}.intersection(toxic) for found in words]
-    all_of = Counter(mark for marks in marks_of for mark in marks)
+    toxic = _frequent_marks([text for text, label in zip(words, labels) if label])
+
+    def marks(word: str) -> Iterator[str]:
+        if f"{word}$" in toxic:
+            yield f"{word}$"
+        for size in range(4, min(len(word), 24)):
+            if word[:size] not in toxic:
+                return
+            yield word[:size]
+
+    marks_of = [{mark for word in text.split() for mark in marks(word)} for text in words]
+    all_of = Counter(mark for found in marks_of for mark in found)
 
     def odds(mark: str, label: float = 0.0, own: int = 0) -> float:
         chance = (toxic[mark] - label + share) / (all_of[mark] - own + 1)
@@ -198,8 +216,9 @@ def train_toxicity(words: list[set[str]], labels: list[int], characters: np.ndar
     unknown = float(np.log(share / (1 - share)))
     top = np.full((len(labels), 4), unknown)
     top[:, 3] = 1
-    for row, (found, marks, label) in enumerate(zip(words, marks_of, labels)):
-        best = sorted((max((odds(m, label, 1) for m in word_marks(w) if m in marks), default=unknown) for w in found),
+    for row, (text, found, label) in enumerate(zip(words, marks_of, labels)):
+        values = {mark: odds(mark, label, 1) for mark in found}
+        best = sorted((max(map(values.__getitem__, marks(word)), default=unknown) for word in text.split()),
                       reverse=True)[:3]
         top[row, :len(best)] = np.maximum(best, unknown)
     weights = np.zeros(4)
@@ -207,8 +226,8 @@ def train_toxicity(words: list[set[str]], labels: list[int], characters: np.ndar
         chance = 1 / (1 + np.exp(-top @ weights))
         slope = top.T @ (labels - chance) - 0.1 * weights
         weights += np.linalg.solve((top.T * (chance * (1 - chance))) @ top + 0.1 * np.eye(4), slope)
-    marks = {mark: value for mark in toxic if (value := odds(mark)) > unknown}
-    return ToxicityModel(characters, marks, unknown, weights)
+    known = {mark: value for mark in toxic if (value := odds(mark)) > unknown}
+    return ToxicityModel(characters, known, unknown, weights)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, train_rows: int = 12000,
@@ -235,7 +254,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train_rows: int = 12000,
             .select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("label").cast("int"), "text")
             .mapInArrow(restored, "label int, words string").limit(2 * train_rows).collect())
     rows.sort()
-    return train_toxicity([set(r.words.split()) for r in rows], [int(r.label > 0) for r in rows], characters)
+    return train_toxicity([r.words for r in rows], [int(r.label > 0) for r in rows], characters)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
