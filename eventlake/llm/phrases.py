@@ -66,6 +66,10 @@ def _count_block(lang: str, texts: list[str], since: np.ndarray, scan: int, shar
     numbers, words = split_words(texts)
     # hashes[i] is the hash of the phrase of the current length that starts at word i.
     single = np.append(_word_hashes(lang, words), np.uint64(0))[numbers]
+    if scan < shards:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang]), pa.array([""]), pa.array([0], pa.int16()), pa.array([int((numbers >= 0).sum())])],
+            ["lang", "phrase", "since", "n"])
     hashes, inside = single, numbers >= 0
     for length in range(1, LONGEST + 1):
         if length == 1:
@@ -125,9 +129,9 @@ def _buckets_of(phrases: DataFrame, bits: int) -> np.ndarray:
     return phrases.select("lang", "phrase").mapInArrow(hashed, "bucket int").distinct().toArrow()["bucket"].to_numpy()
 
 
-def count_phrases(docs: DataFrame, threshold: int = 30, shards: int = 3, bucket_bits: int = 23) -> DataFrame:
+def count_phrases(docs: DataFrame, threshold: int = 30, shards: int = 2, bucket_bits: int = 23) -> DataFrame:
     """``lang``, ``phrase`` and exact count ``n`` of all phrases of up to four words that
-    occur at least ``threshold`` times, and of all single words.
+    occur at least ``threshold`` times.  The empty phrase has the number of all words.
 
     Tasks hold a table of 2 to the power of ``bucket_bits`` bytes.
 
@@ -147,8 +151,10 @@ def count_phrases(docs: DataFrame, threshold: int = 30, shards: int = 3, bucket_
         counts = _scan(texts.where(F.col("shard") == scan % shards), since, scan, shards)
         if still_open is not None:
             counts = counts.unionByName(still_open)
-        counts = written(counts.groupBy("lang", "phrase", "since").agg(F.sum("n").alias("n")), "phrase_counts")
         ends = F.col("since") + shards - 1
+        frequent = (F.col("n") >= threshold) | (F.col("phrase") == "")
+        counts = written(counts.groupBy("lang", "phrase", "since").agg(F.sum("n").alias("n"))
+                         .where(frequent | (ends > scan)), "phrase_counts")
         closed.append(counts.where(ends == scan))
         still_open = counts.where(ends > scan)
         # Phrases above the threshold count from the next scan on, if they did not before.
@@ -158,8 +164,7 @@ def count_phrases(docs: DataFrame, threshold: int = 30, shards: int = 3, bucket_
         scan += 1
         if len(new):
             since[new], last = scan, scan
-    return reduce(DataFrame.unionByName, closed).select("lang", "phrase", "n").where(
-        (F.col("n") >= threshold) | ~F.contains("phrase", F.lit(" ")))
+    return reduce(DataFrame.unionByName, closed).select("lang", "phrase", "n")
 
 
 def rank_collocations(counts: DataFrame, threshold: int = 30, longest_list: int = 2000) -> DataFrame:
@@ -169,8 +174,8 @@ def rank_collocations(counts: DataFrame, threshold: int = 30, longest_list: int
     occurrences, make the lowest ``score``: 2,000,000 a / (l + r), rounded down.  A phrase
     is left out if one longer phrase makes up at least 80 % of its occurrences.
     """
-    words = counts.where(~F.contains("phrase", F.lit(" "))).groupBy("lang").agg(F.sum("n").alias("words"))
-    known = written(counts.where(F.col("n") >= threshold), "known_phrases")
+    words = counts.where("phrase = ''").select("lang", F.col("n").alias("words"))
+    known = written(counts.where((F.col("n") >= threshold) & (F.col("phrase") != "")), "known_phrases")
     phrases = known.where(F.contains("phrase", F.lit(" "))).select(
         "lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("w"))
 
