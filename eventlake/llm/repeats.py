@@ -229,7 +229,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         common = _notes(notes, COMMON).view(np.uint64)
         several = np.sort(_notes(notes, SHARED, COMMON).view(np.uint64))
         first: dict[bytes, int] = {}
-        keys, ids, offsets, windows, bodies = [], [], [], [], []
+        keys, ids, offsets, windows, bodies, more = [], [], [], [], [], []
         for doc, data in _block(table, _notes(notes, COPY)):
             starts, ends, found = _runs(data, length)
             if not len(several) or not len(found):
@@ -238,7 +238,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             held = several[place] == found
             text = data.tobytes()
             often = np.isin(found[held], common)
-            pieces = []
+            pieces, mine = [], {}
             for start, end, anchor, many in zip(starts[held].tolist(), ends[held].tolist(),
                                                 found[held].tolist(), often.tolist()):
                 if many:
@@ -253,15 +253,21 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                         ids[-1] == doc and offsets[-1] + windows[-1] == start):
                     windows[-1] += end - start
                     continue
+                # What a document says many times is sent once, with all its places.
+                if not again and mine.setdefault(body, len(keys)) < len(keys):
+                    more[mine[body]].append(start)
+                    continue
                 keys.append(abs(doc) if again else anchor)
                 ids.append(doc)
                 offsets.append(start)
                 windows.append(end - start)
                 bodies.append(None if again else body)
+                more.append([])
         return pa.table({"key": np.array(keys, np.uint64).view(np.int64),
                          "doc_id": np.array(ids, np.int64), "start": np.array(offsets, np.int64),
                          "windows": np.array(windows, np.int32),
-                         "body": pa.array(bodies, pa.binary())})
+                         "body": pa.array(bodies, pa.binary()),
+                         "more": pa.array([np.array(m, "<i8").tobytes() if m else None for m in more], pa.binary())})
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_keys(batches):
@@ -275,7 +281,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         anchors, "anchor long, block int, docs int")
     several = anchor_rows.repartition("anchor").mapInArrow(shared, notes)
     found = texts.cogroup(copies.union(several).groupBy("block")).applyInArrow(
-        segments, "key long, doc_id long, start long, windows int, body binary")
+        segments, "key long, doc_id long, start long, windows int, body binary, more binary")
     runs = (found.repartition("key").sortWithinPartitions("key")
             .mapInArrow(repeated, "doc_id long, start long, stop long")
             .select(block.alias("block"), "doc_id", "start", "stop"))
@@ -327,8 +333,17 @@ def _repeated_windows(table: pa.Table, length: int, blocks: int) -> pa.Table:
         # between the windows of two segments are never marked.
         begin = np.flatnonzero(again[:-1] & ~np.concatenate([[False], again[:-2]]))
         end = np.flatnonzero(again[:-1] & ~again[1:])
-        shift = starts[owner[begin]] - edges[owner[begin]]
-        out.append((ids[owner[begin]], begin + shift, end + shift + length))
+        of = owner[begin]
+        begin, end = begin - edges[of], end - edges[of] + length
+        out.append((ids[of], begin + starts[of], end + starts[of]))
+        # The same ranges at the other places of a segment in its document.
+        places, first = utf8_bytes(table.column("more").filter(pa.array(sent)))
+        places, first = places.view("<i8"), first // 8
+        times = np.diff(first)[of]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        of, begin, end = (np.repeat(values, times) for values in (of, begin, end))
+        at = places[first[of] + nth]
+        out.append((ids[of], begin + at, end + at))
     return pa.table(dict(zip(("doc_id", "start", "stop"), map(np.concatenate, zip(*out)))))
 
 

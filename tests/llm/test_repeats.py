@@ -36,7 +36,7 @@ def brute_force(rows, length):
 def test_what_remains_equals_brute_force(spark, docs, monkeypatch, common):
     monkeypatch.setattr(R, "COMMON_ANCHOR", common)
     random = np.random.default_rng(3)
-    passages = ["".join(random.choice(list("abcé \n"), n)) for n in (49, 50, 51, 80, 300)] + ["x" * 70]
+    passages = ["".join(random.choice(list("abcé \n"), n)) for n in (49, 50, 51, 80, 300)] + ["x" * 70, "ab é " * 40]
     rows = []
     for doc in range(60):
         parts = [passages[i] for i in random.integers(0, len(passages), 3)]
