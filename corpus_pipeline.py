@@ -39,8 +39,9 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The places of all documents in sequences of 4096 tokens."""
-    return pack_documents(docs)
+    """Training sequences of 4096 tokens: each row holds the ids of a document, or of a piece
+    of a long one, and its place in a sequence."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

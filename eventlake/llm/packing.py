@@ -170,8 +170,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,
                    with_ids: bool = False) -> DataFrame:
     """All documents in sequences of at most ``capacity`` tokens: one row for each piece,
-    with its place."""
-    return pack_pieces(document_pieces(docs, tokenizer, capacity, with_ids), capacity)
+    with its place.  Its token ids, if wanted, are joined to it after the packing."""
+    pieces = document_pieces(docs, tokenizer, capacity, with_ids)
+    if not with_ids:
+        return pack_pieces(pieces, capacity)
+    pieces = written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = pack_pieces(pieces.select("row", "length"), capacity)
+    return pieces.join(places.drop("length"), "row").drop("row")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
