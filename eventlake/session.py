@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows may hold long texts; a batch of them is held several times by a Python task.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
