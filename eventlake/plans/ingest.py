@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from eventlake import schemas as S
 from eventlake.operators.deliveries import first_deliveries
 from eventlake.operators.route import route_messages, text_messages
-from eventlake.session import clock, new_workspace, path_exists, prepare_session
-from eventlake.sinks.outputs import (output_counts, prepare_batch,
+from eventlake.session import clock, new_workspace, partition_folder, path_exists, prepare_session
+from eventlake.sinks.outputs import (output_counts, prepare_batch, read_events,
                                      read_lake_counts, read_routing, write_batch)
 from eventlake.sources.tables import read_table, table_path, widen
 
@@ -46,13 +46,13 @@ def ingest_routed(routed: DataFrame, root: str, batch_id: str, now: Column,
     spark = routed.sparkSession
     prepared = prepare_batch(routed, now)
     if stage:
-        staged = f"{root}/_staging/batch_id={batch_id}"
+        staged = partition_folder(f"{root}/_staging", "batch_id", batch_id)
         prepared.write.mode("overwrite").parquet(staged)
-        write_batch(spark.read.parquet(staged), root, batch_id, now, id_cols)
+        write_batch(spark.read.parquet(staged), root, batch_id, id_cols)
     else:
         batch = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(batch, root, batch_id, now, id_cols)
+            write_batch(batch, root, batch_id, id_cols)
         finally:
             batch.unpersist()
 
@@ -164,7 +164,7 @@ def run_stream_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpo
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"{run_name}-{epoch_id:09d}"
         with first_deliveries(batch, f"{root}/_seen", batch_id) as fresh:
-            write_batch(fresh, root, batch_id, F.col("_clock"))
+            write_batch(fresh, root, batch_id)
         done["n"] += 1
         if stop_after_batches is not None and done["n"] >= stop_after_batches:
             done["stopped"] = True
@@ -223,9 +223,8 @@ def _ingested(spark: SparkSession, tables_dir: str, now: Now, job: str) -> str:
 def table_append(spark: SparkSession, tables_dir: str, now: Now = None) -> DataFrame:
     """Rows appended to each typed table by the streaming ingest."""
     root = _ingested(spark, tables_dir, now, "table_append")
-    frames = [spark.read.parquet(f"{root}/tables/{S.TABLES[r][0]}")
-              .agg(F.count("*").alias("rows")).select(F.lit(S.TABLES[r][0]).alias("table_name"),
-                                                      "rows") for r in S.EVENT_ROUTES]
+    frames = [read_events(spark, root, r).agg(F.count("*").alias("rows"))
+              .select(F.lit(S.TABLES[r][0]).alias("table_name"), "rows") for r in S.EVENT_ROUTES]
     out = frames[0]
     for fr in frames[1:]:
         out = out.unionByName(fr)

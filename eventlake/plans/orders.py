@@ -97,6 +97,13 @@ def current_rows(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy("order_id").agg(best.alias("_b")).select("_b.row.*")
 
 
+def content_name(rows: DataFrame) -> str:
+    """A name that the same rows always get, in whatever order and files they lie."""
+    count, total = rows.select(F.xxhash64(*rows.columns).cast("decimal(38,0)").alias("h")).agg(
+        F.count("*"), F.sum("h")).first()
+    return f"rows-{count}-{total or 0}"
+
+
 def _refuse_overwriting(state_path: str | None, output_path: str | None) -> None:
     """A crash while a state is written over itself would lose it."""
     if state_path is not None and state_path == output_path:
@@ -104,17 +111,20 @@ def _refuse_overwriting(state_path: str | None, output_path: str | None) -> None
 
 
 def order_status_upsert(spark: SparkSession, tables_dir: str, state_path: str | None = None,
-                        output_path: str | None = None, batch: str = "orders") -> DataFrame:
+                        output_path: str | None = None, batch: str | None = None) -> DataFrame:
     """Merge the order table into a persistent order-state table.
 
     ``state_path`` is an existing state (absent on the first run);
     ``output_path`` receives the merged state (a new folder under the scratch
     root by default).  Merging is associative, so merging new rows into an
     old state equals a run over all rows.  The state lists the names of the
-    batches in it, and merging a ``batch`` that it has changes nothing.
+    batches in it, and merging a ``batch`` that it has changes nothing.  By default
+    a batch is named by its rows, so the same rows never count twice.
     """
     _refuse_overwriting(state_path, output_path)
-    merged, batches = order_state(orders(spark, tables_dir)), {batch}
+    rows = orders(spark, tables_dir)
+    batch = batch or content_name(rows)
+    merged, batches = order_state(rows), {batch}
     if state_path:
         known = {r.batch for r in spark.read.parquet(f"{state_path}/batches").collect()}
         earlier = spark.read.parquet(f"{state_path}/orders")

@@ -33,7 +33,7 @@ def rebuild_tables(lines: DataFrame, messages: DataFrame, root: str,
     inputs = text_messages(lines).select("path", "line_number", "data").unionByName(
         messages.select("message_id", "data"), allowMissingColumns=True)
     batch = written(prepare_batch(route_messages(inputs, now), clock(now)), "rebuild")
-    write_dead_letters(batch.withColumn("batch_id", F.lit("rebuild")), root, ORIGIN)
+    write_dead_letters(batch, root, "rebuild", ORIGIN)
 
     reports = []
     for route in S.EVENT_ROUTES:

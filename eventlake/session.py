@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,18 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def partition_folder(path: str, column: str, value: str) -> str:
+    """The folder of one partition of a table, named as Spark reads it back."""
+    return f"{path}/{column}={quote(value, safe=' ')}"
+
+
+def replace_partition(rows: DataFrame, path: str, column: str, value: str, *within: str) -> None:
+    """Make ``rows`` all that the table in ``path`` holds under ``column = value``, also if
+    there are none; the partition may have partitions ``within`` it."""
+    (rows.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*within).parquet(partition_folder(path, column, value)))
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches ``pattern``, in whatever store it names."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
