@@ -5,7 +5,8 @@ revision the old document with -1 beside the new one with +1.  Counts are additi
 batch only adds its own sums, and no earlier document is read again.
 
 Each batch commits one partition under its name.  A batch that runs again replaces its
-partition, so a retry never counts twice.
+partition, so a retry never counts twice, and a batch that has no rows any more counts
+nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlake.llm.tokens import WordTokens, tokenizer_json
+from eventlake.session import replace_partition
 
 KEYS = ("source", "lang", "tokenizer_version")
 DELTAS = ("source string, lang string, tokenizer_version string, "
@@ -63,10 +65,8 @@ def commit_counts(counts: DataFrame, path: str, batch: str, version: str) -> Non
     sign = F.coalesce("sign", F.lit(1)).cast("long")
     sums = (counts.withColumn("sign", sign).groupBy("source", "lang")
             .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-            .select("source", "lang", F.lit(version).alias("tokenizer_version"), "documents", "tokens",
-                    F.lit(batch).alias("batch")))
-    (sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
+            .select("source", "lang", F.lit(version).alias("tokenizer_version"), "documents", "tokens"))
+    replace_partition(sums, path, "batch", batch)
 
 
 def token_totals(spark: SparkSession, path: str) -> DataFrame:

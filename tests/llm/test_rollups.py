@@ -34,5 +34,6 @@ def test_totals_follow_changes_and_retries_count_once(spark, scratch):
         ("web", "en", "v1"): (2, tokens("one two three", "four and a half")), ("web", None, "v1"): (1, 0)}
     commit([("web", "en", "four", 1)], "c", "v2")
     assert totals(spark, scratch)[("web", "en", "v2")] == (1, tokens("four"))
-    commit([], "d")
+    for rows in ([("web", "fr", "five", 1)], []):
+        commit(rows, "d")
     assert len(totals(spark, scratch)) == 3
