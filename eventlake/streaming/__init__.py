@@ -10,6 +10,7 @@ from eventlake.streaming.enrichment import stream_order_enrichment
 from eventlake.streaming.jobs import (dedupe_redelivered_messages, stream_activity_sessions,
                                       stream_alert_evaluation, stream_order_throughput,
                                       stream_route_counts_windowed)
+from eventlake.streaming.stalled import stalled_orders
 
-__all__ = ["dedupe_redelivered_messages", "stream_activity_sessions", "stream_alert_evaluation",
+__all__ = ["dedupe_redelivered_messages", "stalled_orders", "stream_activity_sessions", "stream_alert_evaluation",
            "stream_order_throughput", "stream_route_counts_windowed"]

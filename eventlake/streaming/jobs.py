@@ -22,7 +22,7 @@ from eventlake.operators.ordered import as_fragments, sessions, stitch_fragments
 from eventlake.operators.route import route_messages
 from eventlake.plans.alerts import bucket_of
 from eventlake.plans.ingest import message_log, message_stream
-from eventlake.session import clock, new_workspace, path_exists, prepare_session
+from eventlake.session import clock, new_workspace, path_exists, prepare_session, replace_partition
 
 Now = datetime | str | None
 
@@ -40,9 +40,8 @@ def for_new_messages(stream: DataFrame, root: str, step: Callable[[DataFrame, in
 
 
 def write_part(rows: DataFrame, path: str, epoch_id: int) -> None:
-    """One micro-batch's share of a table; writing it again replaces it."""
-    (rows.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    """One micro-batch's share of a table; writing it again replaces it whole."""
+    replace_partition(rows, path, "batch_id", str(epoch_id))
 
 
 def routed_stream(spark: SparkSession, tables_dir: str, now: Now = None) -> DataFrame:
