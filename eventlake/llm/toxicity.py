@@ -13,6 +13,7 @@ text of any length.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -179,12 +180,12 @@ def learned(doc_id: Column) -> Column:
 def _frequent_marks(documents: list[str]) -> dict[str, int]:
     """The marks that three documents or more have, with their number, from short marks to
     long ones: a beginning is only frequent if the one before it is."""
-    found = Counter(f"{w}$" for text in documents for w in text.split())
+    found = {mark: n for mark, n in Counter(f"{w}$" for text in documents for w in text.split()).items() if n > 2}
     for size in range(4, 24):
-        found.update(Counter(
-            mark for text in documents
-            for mark in {w[:size] for w in text.split() if len(w) > size and (size == 4 or found[w[:size - 1]] > 2)}))
-    return {mark: n for mark, n in found.items() if n > 2}
+        longer = Counter(mark for text in documents for mark in
+                         {w[:size] for w in text.split() if len(w) > size and (size == 4 or w[:size - 1] in found)})
+        found.update({mark: n for mark, n in longer.items() if n > 2})
+    return found
 
 
 def train_toxicity(words: list[str], labels: list[int], characters: np.ndarray) -> ToxicityModel:
@@ -198,35 +199,47 @@ def train_toxicity(words: list[str], labels: list[int], characters: np.ndarray)
     share = (labels.sum() + 0.1) / (len(labels) + 1)
     toxic = _frequent_marks([text for text, label in zip(words, labels) if label])
 
-    def marks(word: str) -> Iterator[str]:
-        if f"{word}$" in toxic:
-            yield f"{word}$"
-        for size in range(4, min(len(word), 24)):
-            if word[:size] not in toxic:
-                return
-            yield word[:size]
-
-    marks_of = [{mark for word in text.split() for mark in marks(word)} for text in words]
-    all_of = Counter(mark for found in marks_of for mark in found)
-
-    def odds(mark: str, label: float = 0.0, own: int = 0) -> float:
-        chance = (toxic[mark] - label + share) / (all_of[mark] - own + 1)
-        return float(np.log(chance / (1 - chance)).clip(-4, 4))
+    number = {mark: i for i, mark in enumerate(toxic)}
+    with_label = np.fromiter(toxic.values(), float, len(toxic))
+
+    def marks(text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the marks of a document's words, and where each word's begin."""
+        found, starts = array("i"), array("i")
+        for word in text.split():
+            start = len(found)
+            if f"{word}$" in number:
+                found.append(number[f"{word}$"])
+            for size in range(4, min(len(word), 24)):
+                if word[:size] not in number:
+                    break
+                found.append(number[word[:size]])
+            if len(found) > start:
+                starts.append(start)
+        return np.array(found, np.int32), np.array(starts, np.int32)
+
+    def log_odds(toxic_documents: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        chance = (toxic_documents + share) / (documents + 1)
+        return np.log(chance / (1 - chance)).clip(-4, 4)
+
+    marks_of = list(map(marks, words))
+    holders = np.zeros(len(toxic))
+    for found, _ in marks_of:
+        holders[np.unique(found)] += 1
 
     unknown = float(np.log(share / (1 - share)))
     top = np.full((len(labels), 4), unknown)
     top[:, 3] = 1
-    for row, (text, found, label) in enumerate(zip(words, marks_of, labels)):
-        values = {mark: odds(mark, label, 1) for mark in found}
-        best = sorted((max(map(values.__getitem__, marks(word)), default=unknown) for word in text.split()),
-                      reverse=True)[:3]
-        top[row, :len(best)] = np.maximum(best, unknown)
+    for row, ((found, starts), label) in enumerate(zip(marks_of, labels)):
+        if len(starts):
+            values = log_odds(with_label[found] - label, holders[found] - 1)
+            best = np.sort(np.maximum.reduceat(values, starts))[::-1][:3]
+            top[row, :len(best)] = np.maximum(best, unknown)
     weights = np.zeros(4)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-top @ weights))
         slope = top.T @ (labels - chance) - 0.1 * weights
         weights += np.linalg.solve((top.T * (chance * (1 - chance))) @ top + 0.1 * np.eye(4), slope)
-    known = {mark: value for mark in toxic if (value := odds(mark)) > unknown}
+    known = {mark: value for mark, value in zip(toxic, log_odds(with_label, holders).tolist()) if value > unknown}
     return ToxicityModel(characters, known, unknown, weights)
 
 
