@@ -51,7 +51,7 @@ def _objects(df: DataFrame) -> DataFrame:
     return df.where(F.col("payload").isNotNull() & F.col("_is_object"))
 
 
-def _typed_objects(df: DataFrame, types: tuple[str, ...] = S.EVENT_ROUTES) -> DataFrame:
+def typed_objects(df: DataFrame, types: tuple[str, ...] = S.EVENT_ROUTES) -> DataFrame:
     return _objects(df).where(f.string("event_type").isin(*types))
 
 
@@ -125,7 +125,7 @@ _REQUIRED = {S.ROUTE_ORDER: S.ORDER_REQUIRED, S.ROUTE_INVENTORY: S.INVENTORY_REQ
 
 
 def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _typed_objects(classified(spark, tables_dir))
+    df = typed_objects(classified(spark, tables_dir))
     et = f.string("event_type")
     missing = F.when(et == S.ROUTE_ORDER, C.missing_fields(S.ORDER_REQUIRED)) \
         .when(et == S.ROUTE_INVENTORY, C.missing_fields(S.INVENTORY_REQUIRED)) \
@@ -139,7 +139,7 @@ _ENUMS = ((S.ROUTE_ORDER, "status", S.ORDER_STATUSES),
 
 
 def check_enums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _typed_objects(classified(spark, tables_dir))
+    df = typed_objects(classified(spark, tables_dir))
     et = f.string("event_type")
     field = value = valid = None
     for route, name, allowed in _ENUMS:
@@ -157,7 +157,7 @@ def check_enums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _orders(df: DataFrame) -> DataFrame:
-    return _typed_objects(df, (S.ROUTE_ORDER,))
+    return typed_objects(df, (S.ROUTE_ORDER,))
 
 
 def check_items_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def check_shipping_address(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_numeric_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _typed_objects(classified(spark, tables_dir), (S.ROUTE_INVENTORY,)) \
+    df = typed_objects(classified(spark, tables_dir), (S.ROUTE_INVENTORY,)) \
         .where(f.present("quantity_change"))
     got = C.quantity_got()
     return _once(df.select(
@@ -192,7 +192,7 @@ def check_numeric_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _typed_objects(classified(spark, tables_dir), (S.ROUTE_ACTIVITY,))
+    df = typed_objects(classified(spark, tables_dir), (S.ROUTE_ACTIVITY,))
     tested = C.platform_tested()
     valid = F.when(tested, C.enum_valid("platform", S.PLATFORMS))
     return _once(df.select("message_id", tested.alias("tested"), valid.alias("valid"),
@@ -201,7 +201,7 @@ def check_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _validator_report(spark: SparkSession, tables_dir: str, route: str) -> DataFrame:
     from eventlake.operators.validate import VALIDATORS
-    df = _typed_objects(classified(spark, tables_dir), (route,)).where(
+    df = typed_objects(classified(spark, tables_dir), (route,)).where(
         ~F.coalesce(F.col("_time.bad_type"), F.lit(False)))
     err = VALIDATORS[route]()
     return _once(df.select("message_id", err["code"].alias("error_code"),
