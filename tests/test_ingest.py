@@ -74,3 +74,15 @@ def test_backfill_rerun_replaces(spark, scratch):
     ingest.run_backfill(lines, scratch, "run-a", NOW)
     assert _counts(spark, scratch) == before
     assert first == lines.count()
+
+
+def test_one_file_is_routed_by_several_tasks(spark, scratch, monkeypatch):
+    """The made-up messages lie in one file."""
+    spark.range(200).select(F.col("id").alias("message_id"), F.lit(NOW).cast("timestamp").alias("publish_time"),
+                            F.lit("{").cast("binary").alias("data")).coalesce(1).write.parquet(f"{scratch}/in")
+    tasks = []
+    prepare = ingest.prepare_batch
+    monkeypatch.setattr(ingest, "prepare_batch", lambda routed, now: prepare(routed, now).withColumn("task", F.spark_partition_id()))
+    monkeypatch.setattr(ingest, "write_batch", lambda batch, *_: tasks.extend(batch.select("task").distinct().collect()))
+    ingest.run_stream_ingest(spark, ingest.message_stream(spark, f"{scratch}/in"), scratch, f"{scratch}/_checkpoint", now=NOW)
+    assert len(tasks) > 1
