@@ -7,7 +7,7 @@ outputs of :mod:`eventlake.sinks.outputs`.
 
 * The stream reads new files of the message log with a checkpoint and hands
   each micro-batch to ``foreachBatch``, which leaves out messages that an
-  earlier batch had.  No message is too late.  Batch ids are
+  earlier batch had before it routes the rest.  No message is too late.  Batch ids are
   ``<run>-<epoch>``, so a replayed epoch overwrites itself.
 * A backfill stages the prepared frame as a table under the output root
   (cutting lineage, so a lost executor does not re-parse the input) and
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eventlake import schemas as S
 from eventlake.operators.deliveries import first_deliveries
 from eventlake.operators.route import route_messages, text_messages
-from eventlake.session import clock, new_workspace, partition_folder, path_exists, prepare_session
+from eventlake.session import clock, new_workspace, partition_folder, path_exists, prepare_session, staged
 from eventlake.sinks.outputs import (output_counts, prepare_batch, read_events,
                                      read_lake_counts, read_routing, write_batch)
 from eventlake.sources.tables import read_table, table_path, widen
@@ -46,9 +46,9 @@ def ingest_routed(routed: DataFrame, root: str, batch_id: str, now: Column,
     spark = routed.sparkSession
     prepared = prepare_batch(routed, now)
     if stage:
-        staged = partition_folder(f"{root}/_staging", "batch_id", batch_id)
-        prepared.write.mode("overwrite").parquet(staged)
-        write_batch(spark.read.parquet(staged), root, batch_id, id_cols)
+        staging = partition_folder(f"{root}/_staging", "batch_id", batch_id)
+        prepared.write.mode("overwrite").parquet(staging)
+        write_batch(spark.read.parquet(staging), root, batch_id, id_cols)
     else:
         batch = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -145,7 +145,7 @@ def run_stream_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpo
                       stop_after_batches: int | None = None) -> bool:
     """Run the streaming ingest until the available input is processed.
 
-    Each micro-batch is routed, persisted and written by ``foreachBatch``
+    Each micro-batch is routed, staged and written by ``foreachBatch``
     under batch id ``<run_name>-<epoch>``.  With ``stop_after_batches`` the
     query is stopped right after the outputs of that many batches are
     written but before the last one is committed, as a crash would; a later
@@ -156,23 +156,23 @@ def run_stream_ingest(spark: SparkSession, stream: DataFrame, root: str, checkpo
     from pyspark.errors import StreamingQueryException
 
     done = {"n": 0, "stopped": False}
-    # A micro-batch may be a single file, which one task would read and route alone.
-    stream = stream.repartition(stream.sparkSession.sparkContext.defaultParallelism, "message_id")
-    # In a streaming plan current_timestamp() is the micro-batch time, so
-    # each batch routes and stamps with one clock.
-    prepared = prepare_batch(route_messages(stream.withColumn("_clock", clock(now)),
-                                            F.col("_clock") if now is None else now), F.col("_clock"))
+    cores = stream.sparkSession.sparkContext.defaultParallelism
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"{run_name}-{epoch_id:09d}"
         with first_deliveries(batch, f"{root}/_seen", batch_id) as fresh:
-            write_batch(fresh, root, batch_id)
+            # A micro-batch may be a single file, which one task would route alone.
+            routed = route_messages(fresh.repartition(cores, "message_id"), F.col("_clock") if now is None else now)
+            with staged(prepare_batch(routed, F.col("_clock")), "micro_batch") as prepared:
+                write_batch(prepared, root, batch_id)
         done["n"] += 1
         if stop_after_batches is not None and done["n"] >= stop_after_batches:
             done["stopped"] = True
             raise IngestStopped(f"stopped after {done['n']} batches")
 
-    query = (prepared.writeStream.foreachBatch(process)
+    # In a streaming plan current_timestamp() is the micro-batch time, so
+    # each batch routes and stamps with one clock.
+    query = (stream.withColumn("_clock", clock(now)).writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     try:
         query.awaitTermination()

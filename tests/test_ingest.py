@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlake import schemas as S
 from eventlake.plans import ingest, messages
+from eventlake.session import path_exists
 from eventlake.sinks.outputs import output_counts, read_lake_counts
 from eventlake.sources.tables import read_table
 from oracle import data_dir
@@ -86,3 +87,13 @@ def test_one_file_is_routed_by_several_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(ingest, "write_batch", lambda batch, *_: tasks.extend(batch.select("task").distinct().collect()))
     ingest.run_stream_ingest(spark, ingest.message_stream(spark, f"{scratch}/in"), scratch, f"{scratch}/_checkpoint", now=NOW)
     assert len(tasks) > 1
+
+
+def test_outputs_read_a_batch_from_files(spark, scratch, monkeypatch):
+    """Every output reads the batch; none computes or carries the plan of its routing.  The message is made up."""
+    spark.range(1).select(F.col("id").alias("message_id"), F.lit(NOW).cast("timestamp").alias("publish_time"),
+                          F.lit("{").cast("binary").alias("data")).write.parquet(f"{scratch}/in")
+    files = []
+    monkeypatch.setattr(ingest, "write_batch", lambda batch, *_: files.extend(batch.inputFiles()))
+    ingest.run_stream_ingest(spark, ingest.message_stream(spark, f"{scratch}/in"), scratch, f"{scratch}/_checkpoint", now=NOW)
+    assert files and not any(path_exists(spark, file) for file in files)
