@@ -98,8 +98,13 @@ def _route_check(route: str) -> Column:
 def _stage(df: DataFrame) -> DataFrame:
     """Adds the staged value, kind and parsed-time columns conform needs."""
     p = F.col("payload")
-    names = sorted({f.name for r in S.EVENT_ROUTES for f in _fields(r)})
-    out = df.select("*", *[J.get(p, n).alias(f"_cv_{n}") for n in names])
+    routes = {}
+    for r in S.EVENT_ROUTES:
+        for f in _fields(r):
+            routes.setdefault(f.name, []).append(r)
+    names = sorted(routes)
+    # Only the columns of the row's own table are looked up.
+    out = df.select("*", *[F.when(F.col("route").isin(routes[n]), J.get(p, n)).alias(f"_cv_{n}") for n in names])
     nested = [(parent, fld.name) for parent, st in _NESTED.items() for fld in st.fields]
     out = out.select("*", *[J.get(F.col(f"_cv_{parent}"), k).alias(f"_cv_{parent}__{k}")
                             for parent, k in nested])

@@ -7,7 +7,9 @@ import json
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventlake.functions.timeparse import parse_iso8601
 from eventlake.operators.route import route_messages
 
 NOW = datetime(2030, 1, 1, tzinfo=timezone.utc)
@@ -48,3 +50,10 @@ def test_numeric_time_is_an_error(spark):
                                "message_id bigint, data binary")
     row = route_messages(df, NOW).collect()[0]
     assert (row.route, row.error_code, row.event_time) == ("error", "bad_time_type", None)
+
+
+def test_usual_form_takes_only_real_times(spark):
+    texts = ["2025-03-04T09:01:02.5Z", "2025-02-29T00:00:00Z", "2025-03-04T24:00:00Z", "2025-03-04T09:01:60Z"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    found = [r[0] for r in rows.orderBy("id").select(parse_iso8601(F.col("text"))).collect()]
+    assert found == [datetime(2025, 3, 4, 9, 1, 2, 500000), None, None, None]

@@ -9,7 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.operators.route import route_messages
+from eventlake.operators.route import classify, route_messages
 
 NOW = "2030-01-01T00:00:00Z"
 
@@ -140,3 +140,10 @@ def test_one_output_per_message(spark):
     routed = route_messages(df, NOW)
     assert routed.count() == len(CASES)
     assert routed.where(F.col("route").isNull()).count() == 0
+
+
+def test_only_fields_of_the_own_type_are_looked_up(spark):
+    movement = ORDER | {"event_type": "inventory", "reason": "sale"}
+    df = spark.createDataFrame([(bytearray(json.dumps(movement).encode()),)], "data binary")
+    row = classify(df, NOW, own_fields=True).select("_k_reason", "_k_status", "_k_order_date").first()
+    assert tuple(row) == ("string", None, "string")
