@@ -54,7 +54,8 @@ def profile(table: DataFrame) -> DataFrame:
     as in an empty table, has zeros."""
     columns = [(name, text, values(F.col(f"`{field.name}`"))) for field in table.schema.fields
                for name, text, values in _plain_columns(field.name, field.dataType)]
-    cells = (table.select(F.explode(F.array(*[F.struct(
+    # A task that reads a large part of a file would hold the distinct values of all its rows.
+    cells = (table.hint("rebalance").select(F.explode(F.array(*[F.struct(
         F.lit(name).alias("column_name"), F.lit(text).alias("text"), values.alias("values"))
         for name, text, values in columns])).alias("column"))
              .select("column.column_name", "column.text", F.explode("column.values").alias("value")))

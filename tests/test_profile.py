@@ -40,3 +40,17 @@ def test_stored_tables_match_sql(spark):
              ("inventory_logs", "warehouse_id"): "SELECT warehouse_id AS v FROM inventory_logs"}
     for key, values in cases.items():
         assert found[key] == tuple(duckdb_frame(tables, sql.format(values)).iloc[0]), key
+
+
+def test_a_large_file_is_profiled_in_parts(spark, scratch):
+    """One task reads the file, but no task holds the distinct values of all its rows."""
+    spark.range(40000).selectExpr("uuid() AS name").coalesce(1).write.parquet(scratch)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        counts = profile(spark.read.parquet(scratch))
+        assert counts.first().distinct_values == 40000
+        assert "RebalancePartitions" in counts._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(size, before)
