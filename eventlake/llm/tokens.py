@@ -8,6 +8,7 @@ of the work into lookups.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -23,8 +24,10 @@ KNOWN_WORDS = 400_000
 JOINED_WORDS = 400
 #: Parts the words of such a string; words that hold it are encoded alone.
 SEPARATOR = "|"
+#: A word of Latin letters, and the marks behind it.  The tokenizer takes each for itself.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?*#%&]{0,3})")
 #: Bytes of text whose words are looked up together.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 21
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -45,6 +48,17 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
         [self.separator_id] = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.marks = {"": b""}
+        # Whether an id ends a word; None if that, or a cut before marks, is not to be had.
+        self.ends_word = None
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if suffix and self._ids("a.") == self._ids("a") + self._ids("."):
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     @classmethod
     def of(cls, definition: str) -> WordTokens:
@@ -56,13 +70,28 @@ class WordTokens:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        return list(self.encode_column(pa.array(texts, pa.string())))
+
+    def _encode_block(self, texts: pa.Array) -> Iterator[bytes]:
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KNOWN_WORDS:
             self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
-        self._learn(set().union(*words).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        self._learn({w for w in distinct if w not in self.known})
+        # Taking the ids of all words lays them next to each other.
+        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        _, ends, raw = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+        raw = memoryview(raw or b"")
+        for start, end in zip(ends, ends[1:]):
+            yield bytes(raw[start:end])
 
     def _learn(self, words: set[str]) -> None:
+        if self.ends_word is not None:
+            matches = [m for w in words if (m := PLAIN_WORD.fullmatch(w))]
+            self._learn_plain(matches)
+            words = words.difference(m[0] for m in matches)
         plain = [w for w in words if SEPARATOR not in w]
         groups = [plain[i:i + JOINED_WORDS] for i in range(0, len(plain), JOINED_WORDS)]
         groups += [[w] for w in words if SEPARATOR in w]
@@ -77,6 +106,21 @@ class WordTokens:
             for word, start, end in zip(group, [0, *(ends + 4).tolist()], [*ends.tolist(), len(raw)]):
                 self.known[word] = raw[start:end]
 
+    def _learn_plain(self, matches: list[re.Match]) -> None:
+        """Learn words that match PLAIN_WORD.  Each has one id that ends it, so no separators
+        need encoding; nor do the marks, which are few."""
+        groups = [matches[i:i + JOINED_WORDS] for i in range(0, len(matches), JOINED_WORDS)]
+        joined = [" ".join([m[1] for m in group]) for group in groups]
+        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(coded.ids, "<u4")
+            raw, start = ids.tobytes(), 0
+            for match, end in zip(group, (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), strict=True):
+                word, marks = match[0], match[2]
+                if marks not in self.marks:
+                    self.marks[marks] = self._ids(marks)
+                self.known[word] = raw[start:end] + self.marks[marks]
+                start = end
+
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text of an Arrow column, some texts at a time."""
         ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
@@ -84,5 +128,5 @@ class WordTokens:
         while at < len(texts):
             used = ends[at - 1] if at else 0
             stop = max(at + 1, int(np.searchsorted(ends, used + BLOCK_BYTES)))
-            yield from self.encode(texts.slice(at, stop - at).to_pylist())
+            yield from self._encode_block(texts.slice(at, stop - at))
             at = stop

@@ -84,6 +84,25 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     assert [words.encode([text, None]) for _ in range(3)] == [[want, b""]] * 3
 
 
+def test_plain_words_are_encoded_without_separators_and_marks():
+    words = tokens.WordTokens(tokens.tokenizer_json())
+    tokenizer, encoded = words.tokenizer, []
+
+    class Recorder:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Recorder()
+    text = "Größe, élan... STOP!? plain\nWords it's 3rd end.... ×a ªb a\u0301."
+    want = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert words.encode([text, None, "", "plain"]) == [want, b"", b"", words.known["plain"]]
+    assert sorted(encoded[0].split(" ")) == ["Größe", "STOP", "Words", "plain", "élan"]
+
+
 def test_repeated_rows_and_empty_tables(spark, docs):
     table = docs([(1, "a"), (1, "a"), (None, "a")])
     assert P.pack_documents(table).count() == 3
